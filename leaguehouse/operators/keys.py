@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaguehouse.session import ensure_checkpoint_dir
+from leaguehouse.session import materialize
 
 _ROW_BITS = (1 << 33) - 1  # low bits of monotonically_increasing_id: row within partition
 
@@ -20,33 +20,35 @@ def assign_surrogate_keys(df: DataFrame, order_by: list, key: str, start: Column
     single-partition sort.
 
     ``order_by`` must be a total order on the rows (include a unique column).
-    Rows are spread over ``partitions`` tasks and numbered within each task;
-    a table of per-task row counts (one row per task, so its size is bounded
-    by the partition count, not the data) gives each task its offset.
-
-    With ``ordered=True`` the tasks hold consecutive ranges of ``order_by``
-    (range partitioning on the unique key, so one hot value cannot overload a
-    task) and ``key`` equals start + the row's rank in that order. The ranged
-    rows are checkpointed once so that both uses see the same ranges.
-    Otherwise rows are hash-partitioned on ``order_by`` and sorted within
-    each task, which is deterministic and needs no checkpoint; keys are then
-    dense and repeatable but not in ``order_by`` order.
+    Rows are split into ``partitions`` buckets and numbered within each
+    bucket; a table of per-bucket row counts (one row per bucket, so its
+    size is bounded by the bucket count, not the data) gives each bucket its
+    offset, and is broadcast back.
+
+    Default: the bucket is a hash of ``order_by``, a value of the row itself,
+    so keys are dense and repeatable whatever the physical plan (numbering
+    within a bucket follows ``order_by``), but not globally ordered.
+
+    ``ordered=True``: buckets are consecutive ranges of ``order_by`` (range
+    partitioning on the unique key, so one hot value cannot overload a task)
+    and ``key`` is start + the row's rank in that order. The bucket id comes
+    from the range partitioning, so the tagged rows are checkpointed once to
+    fix it before it is used twice.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order_by)
     if ordered:
-        spread = df.repartitionByRange(n, *order_cols)
+        tagged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).select(
+            "*",
+            F.spark_partition_id().alias("_key_part"),
+            F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)).alias("_key_row"),
+        )
+        tagged = materialize(tagged)
     else:
-        spread = df.repartition(n, *order_cols)
-    tagged = spread.sortWithinPartitions(*order_cols).select(
-        "*",
-        F.spark_partition_id().alias("_key_part"),
-        F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)).alias("_key_row"),
-    )
-    if ordered:
-        ensure_checkpoint_dir(spark)
-        tagged = tagged.checkpoint(eager=True)
+        bucketed = df.withColumn("_key_part", F.pmod(F.xxhash64(*order_cols), F.lit(n)))
+        in_bucket = Window.partitionBy("_key_part").orderBy(*order_cols)
+        tagged = bucketed.withColumn("_key_row", F.row_number().over(in_bucket) - F.lit(1))
     counts = tagged.groupBy("_key_part").agg(F.count(F.lit(1)).alias("_key_n"))
     offsets = counts.select(
         "_key_part",

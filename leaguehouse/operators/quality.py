@@ -119,9 +119,12 @@ def run_gate(violations: DataFrame, layer: str, sample: int = 5) -> tuple[int, l
     Only the total and the first ``sample`` messages (ordered by rule, then
     message) reach the driver.
     """
-    stored = violations.select("rule", "error_msg")
-    total = stored.count()
-    if total:
-        first = stored.orderBy("rule", "error_msg").limit(sample).collect()
-        raise GateFailed(layer, total, [f"{r['rule']}: {r['error_msg']}" for r in first])
+    stored = violations.select("rule", "error_msg").persist()
+    try:
+        total = stored.count()
+        if total:
+            first = stored.orderBy("rule", "error_msg").limit(sample).collect()
+            raise GateFailed(layer, total, [f"{r['rule']}: {r['error_msg']}" for r in first])
+    finally:
+        stored.unpersist()
     return 0, []
