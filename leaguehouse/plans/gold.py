@@ -92,8 +92,10 @@ def fct_match_of(matches: DataFrame, stadiums: DataFrame) -> DataFrame:
     )
 
 
-def key_fct_match(fct: DataFrame, dim_team: DataFrame, dim_season: DataFrame) -> DataFrame:
-    """Attach the dimensions' surrogate keys to the match fact (star join)."""
+def key_fct_match(fct: DataFrame, dim_team: DataFrame, dim_season: DataFrame,
+                  with_match_key: bool = True) -> DataFrame:
+    """Attach the dimensions' surrogate keys to the match fact (star join) and,
+    optionally, the fact's own key in kickoff order."""
     home = dim_team.select(F.col("competition").alias("_hc"), F.col("canonical_name").alias("_hn"),
                            F.col("team_key").alias("home_team_key"))
     away = dim_team.select(F.col("competition").alias("_ac"), F.col("canonical_name").alias("_an"),
@@ -105,7 +107,9 @@ def key_fct_match(fct: DataFrame, dim_team: DataFrame, dim_season: DataFrame) ->
         .join(away, (F.col("competition") == F.col("_ac")) & (F.col("away_team") == F.col("_an")))
         .drop("_hc", "_hn", "_ac", "_an")
     )
-    return assign_surrogate_keys(keyed, ["match_date", "match_id", "stadium_name"], "match_key")
+    if not with_match_key:
+        return keyed
+    return assign_surrogate_keys(keyed, ["match_date", "match_id", "stadium_name"], "match_key", ordered=True)
 
 
 def team_sides(matches: DataFrame) -> DataFrame:

@@ -122,9 +122,10 @@ class Layers:
 
     @cached_property
     def fct_match_keyed(self) -> DataFrame:
-        """The match fact keyed by the dimensions' surrogate keys."""
+        """The match fact keyed by the dimensions' surrogate keys (the stored
+        fact of the warehouse run also gets its own kickoff-ordered key)."""
         fct = gold.fct_match_of(self.silver_matches, self.dim_stadium)
-        return self._keep(gold.key_fct_match(fct, self.dim_team, self.dim_season))
+        return self._keep(gold.key_fct_match(fct, self.dim_team, self.dim_season, with_match_key=False))
 
     @cached_property
     def fct_team_season(self) -> DataFrame:
