@@ -21,7 +21,7 @@ def union_all(dfs: list[DataFrame]) -> DataFrame:
 def stack_sources(sources: list[tuple[DataFrame, Column, dict[str, Column]]]) -> DataFrame:
     """One column of values from several inputs, each tagged with literals:
     ``(df, value, tags)`` triples."""
-    parts = [df.select(value.alias("value"), *[v.alias(k) for k, v in tags.items()], *[]) for df, value, tags in sources]
+    parts = [df.select(value.alias("value"), *[v.alias(k) for k, v in tags.items()]) for df, value, tags in sources]
     return union_all(parts)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguehouse.functions import contains_ci, match_outcome
+from leaguehouse.functions import contains_ci
 from leaguehouse.operators import quality as q
 from leaguehouse.plans.layers import Layers
 

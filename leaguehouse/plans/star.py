@@ -7,7 +7,6 @@ every landed input in ``source_dir`` and returns the table's rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leaguehouse.plans import gold
 from leaguehouse.plans.layers import Layers
