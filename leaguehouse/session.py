@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+#: Folders that ``store`` has written in this process and not yet removed.
+_stored: dict[str, SparkSession] = {}
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -72,3 +76,42 @@ def materialize(df):
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet to the shared working folder and read it back.
+
+    Later reads start from the written files, so a lost executor costs a reread
+    and no recomputation. The folder goes with ``discard`` or when Python ends.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    _stored[path] = spark
+    df.write.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the folders of tables made by ``store``; nothing may read them any more."""
+    for table in tables:
+        _remove(getattr(table, "stored_at", ""))
+
+
+def _remove(path: str) -> None:
+    spark = _stored.pop(path, None)
+    if spark is None or spark.sparkContext._jsc is None:
+        return
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+@atexit.register
+def _remove_all() -> None:
+    for path in list(_stored):
+        try:
+            _remove(path)
+        except Exception:  # the JVM may have ended first; the folder then stays
+            return
