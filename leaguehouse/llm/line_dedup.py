@@ -46,17 +46,21 @@ def _frequencies(text: DataFrame) -> list[int]:
 def _codes(lines: DataFrame, frequencies: list[int]) -> DataFrame:
     """Replace ``text`` by ``tokens``: the distinct shingles as sorted integers, rare ones first."""
     rarity = F.lit(frequencies)
-    split = lines.withColumn("words", F.array_remove(F.split("text", _OUTSIDE), "")).drop("text")
-    split = split.withColumn("rarities", F.transform("words", lambda w: F.get(rarity, _counter(w))))
+
+    def packed(word: Column) -> Column:
+        """The word's rarity in the upper bits and its hash in the others."""
+        hashed = F.xxhash64(word)
+        return F.shiftleft(F.get(rarity, hashed.bitwiseAND(COUNTERS - 1).cast("int")).cast("long"), 58) + F.shiftrightunsigned(hashed, 6)
+
+    split = lines.select("row", "doc_id", "line", F.transform(F.array_remove(F.split("text", _OUTSIDE), ""), packed).alias("words"))
 
     def code(i: Column) -> Column:
-        at = [i + k for k in range(SHINGLE_WORDS)]
-        rarest = F.least(*(F.get("rarities", k) for k in at)).cast("long")
-        return (F.shiftleft(rarest, 26) + F.shiftrightunsigned(F.xxhash64(*(F.get("words", k) for k in at)), 38)).cast("int")
+        run = F.slice("words", i + 1, SHINGLE_WORDS)
+        return (F.shiftleft(F.shiftrightunsigned(F.array_min(run), 58), 26) + F.shiftrightunsigned(F.xxhash64(run), 38)).cast("int")
 
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)))
     tokens = F.when(F.size("words") > 0, F.sort_array(F.array_distinct(F.transform(starts, code))))
-    return split.withColumn("tokens", tokens).drop("words", "rarities")
+    return split.withColumn("tokens", tokens).drop("words")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
