@@ -21,13 +21,6 @@ def join_valid_interval(fact: DataFrame, history: DataFrame, on: list[tuple[str,
     return fact.join(history, cond, how)
 
 
-def find_unmatched(child: DataFrame, parent: DataFrame, on: list[tuple[str, str]]) -> DataFrame:
-    """Child rows whose key has no parent row (NULL keys count as unmatched
-    only if the caller asks; NULL never equals anything here)."""
-    cond = [child[c] == parent[p] for c, p in on]
-    return child.join(parent, cond, "left_anti")
-
-
 def close_superseded(history: DataFrame, keys: list[str], opened: str, closed: str,
                      flag: str | None = None) -> DataFrame:
     """Close open tenures superseded by a later open one.
@@ -64,12 +57,3 @@ def close_superseded(history: DataFrame, keys: list[str], opened: str, closed: s
     return out.drop("_next_opened", "_open_later").select(
         *history.columns, *([flag] if flag else [])
     )
-
-
-def attach_group_scalar(df: DataFrame, source: DataFrame, keys: list[str], agg: Column,
-                        name: str) -> DataFrame:
-    """Attach a per-group aggregate of ``source`` (e.g. the latest season of each
-    competition) by an equi-join on ``keys`` instead of a window over a whole
-    group, so a large group is never gathered into one task."""
-    scalar = source.groupBy(*keys).agg(agg.alias(name))
-    return df.join(scalar, keys, "left")

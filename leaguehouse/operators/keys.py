@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaguehouse.session import materialize
+from leaguehouse.session import store
 
 _ROW_BITS = (1 << 33) - 1  # low bits of monotonically_increasing_id: row within partition
 
@@ -32,7 +32,7 @@ def assign_surrogate_keys(df: DataFrame, order_by: list, key: str, start: Column
     ``ordered=True``: buckets are consecutive ranges of ``order_by`` (range
     partitioning on the unique key, so one hot value cannot overload a task)
     and ``key`` is start + the row's rank in that order. The bucket id comes
-    from the range partitioning, so the tagged rows are checkpointed once to
+    from the range partitioning, so the tagged rows are stored once to
     fix it before it is used twice.
     """
     spark = df.sparkSession
@@ -44,11 +44,11 @@ def assign_surrogate_keys(df: DataFrame, order_by: list, key: str, start: Column
             F.spark_partition_id().alias("_key_part"),
             F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)).alias("_key_row"),
         )
-        tagged = materialize(tagged)
     else:
         bucketed = df.withColumn("_key_part", F.pmod(F.xxhash64(*order_cols), F.lit(n)))
         in_bucket = Window.partitionBy("_key_part").orderBy(*order_cols)
         tagged = bucketed.withColumn("_key_row", F.row_number().over(in_bucket) - F.lit(1))
+    tagged = store(tagged, "surrogate-keys")  # used twice: for the rows and for their counts
     counts = tagged.groupBy("_key_part").agg(F.count(F.lit(1)).alias("_key_n"))
     offsets = counts.select(
         "_key_part",

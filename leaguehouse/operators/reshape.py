@@ -8,23 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def union_distinct(dfs: list[DataFrame]) -> DataFrame:
-    """Union by column name, then distinct."""
-    return reduce(lambda a, b: a.unionByName(b), dfs).distinct()
-
-
 def union_all(dfs: list[DataFrame]) -> DataFrame:
     """Union by column name, keeping repeats."""
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
-def stack_sources(sources: list[tuple[DataFrame, Column, dict[str, Column]]]) -> DataFrame:
-    """One column of values from several inputs, each tagged with literals:
-    ``(df, value, tags)`` triples."""
-    parts = [df.select(value.alias("value"), *[v.alias(k) for k, v in tags.items()]) for df, value, tags in sources]
-    return union_all(parts)
-
-
 def unpivot_struct(df: DataFrame, keep: list[str], variants: list[dict[str, Column]]) -> DataFrame:
     """One output row per variant of each input row, in a single scan:
     ``inline(array(struct(...), ...))``."""

@@ -73,28 +73,28 @@ def silver_rules(teams: DataFrame, matches: DataFrame, seasons: DataFrame, histo
             F.concat(F.lit("match_id duplicate: "), F.col("match_id").cast("string")),
         ),
         q.check_rows(resolved, "QS3", F.col("_hk").isNull() | F.col("_ak").isNull(), F.col("competition"),
-                     F.col("match_id"), "orphan match"),
+                     F.col("match_id"), "a side of the match resolves to no team"),
         q.check_rows(matches, "QS4", F.col("home_team") == F.col("away_team"), F.col("competition"),
                      F.col("match_id"), "team plays itself"),
         q._violations(
             counts.where(incomplete), "QS5", F.col("competition"), F.col("season_id"), n,
-            F.concat(F.lit("invalid match count in season "), F.col("season_id"), F.lit(": "), n.cast("string")),
+            F.concat(F.lit("a full season was expected, matches found in "), F.col("season_id"), F.lit(": "), n.cast("string")),
         ),
         q.check_unique(history, "QS6", ["competition", "canonical_name"], F.col("competition"),
-                       F.col("canonical_name"), "multiple open stadiums", where=F.col("closed_date").isNull()),
+                       F.col("canonical_name"), "more than one stadium is open at once", where=F.col("closed_date").isNull()),
         q.check_count(values, {"QS7": (
             (F.col("market_value_eur") <= 0) | (F.col("market_value_eur") > MAX_MARKET_VALUE),
-            "invalid market values")}),
+            "squad value is not positive or above the limit")}),
         q.check_references(seasons, values, "QS8", [("competition", "competition"), ("season_id", "season_id")],
-                           F.col("competition"), F.col("season_id"), "missing valuations for season"),
+                           F.col("competition"), F.col("season_id"), "season has no squad values"),
         q.check_references(xref, teams, "QS9", [("competition", "competition"), ("canonical_name", "canonical_name")],
-                           F.col("competition"), F.col("source_name"), "unmatched xref name"),
+                           F.col("competition"), F.col("canonical_name"), "spelling points to a team that is not conformed"),
         q.check_count(matches, {
-            "QS10": ((h < 0) | (a < 0), "negative goals"),
+            "QS10": ((h < 0) | (a < 0), "a score is below zero"),
             "QS11": (
                 ((h > a) & (F.col("result") != "H")) | ((h < a) & (F.col("result") != "A"))
                 | ((h == a) & (F.col("result") != "D")),
-                "results inconsistent with goals",
+                "result code contradicts the score",
             ),
         }),
     ])
@@ -246,14 +246,19 @@ CONTRACTS: dict[str, dict] = {
                   "length": {"result": 1, "match_slug": 20},
                   "unique": [["match_id"]],
                   "references": [(["date_key"], "dim_date", ["date_key"]),
-                                 (["competition", "season_id"], "dim_season", ["competition", "season_id"])],
+                                 (["competition", "season_id"], "dim_season", ["competition", "season_id"]),
+                                 (["competition", "home_team"], "dim_team", ["competition", "canonical_name"]),
+                                 (["competition", "away_team"], "dim_team", ["competition", "canonical_name"]),
+                                 (["competition", "home_team", "stadium_name"], "dim_stadium",
+                                  ["competition", "canonical_name", "stadium_name"])],
                   "checks": {"result_code": "result IN ('H', 'D', 'A')",
                              "distinct_teams": "home_team <> away_team"}},
     "fct_team_season": {"not_null": ["competition", "season_id", "team", "matches_played", "wins", "draws",
                                      "losses", "goals_for", "goals_against", "goal_difference",
                                      "total_points", "league_position"],
                         "unique": [["competition", "season_id", "team"]],
-                        "references": [(["competition", "season_id"], "dim_season", ["competition", "season_id"])]},
+                        "references": [(["competition", "season_id"], "dim_season", ["competition", "season_id"]),
+                                       (["competition", "team"], "dim_team", ["competition", "canonical_name"])]},
 }
 
 

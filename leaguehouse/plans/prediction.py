@@ -141,10 +141,6 @@ def fit_and_score(matches: DataFrame, values: DataFrame, model_dir: str | None =
     return _blend(target, weight).select("match_id", "competition", "season_id", "p_home", "p_draw", "p_away")
 
 
-def load_model(model_dir: str) -> LogisticRegressionModel:
-    return LogisticRegressionModel.load(f"{model_dir}/model")
-
-
 def predict_match_result(spark: SparkSession, source_dir: str) -> DataFrame:
     """Result probabilities for every match of each competition's latest season."""
     layers = Layers(spark, source_dir)

@@ -343,7 +343,7 @@ def standings_by_matchday(spark: SparkSession, source_dir: str) -> DataFrame:
     ranked.
     """
     matches = Layers(spark, source_dir).silver_matches_full.where(F.col("matchday").isNotNull())
-    sides = gold.team_sides(matches.drop("matchday")).join(matches.select("match_id", "matchday"), "match_id")
+    sides = gold.team_sides(matches)
     keys = ["competition", "season_id", "team"]
     per_day = gold.standings(sides, [*keys, "matchday"])
     days = matches.select("competition", "season_id", "matchday").distinct()
@@ -395,7 +395,7 @@ def home_advantage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
     """All-time record of every pair of teams that met, per competition."""
-    m = Layers(spark, source_dir).silver_matches
+    m = Layers(spark, source_dir).silver_matches.where("home_team <> away_team")
     a_home = F.col("home_team") < F.col("away_team")
     r = F.col("result")
     a_win = F.when(a_home, r == "H").otherwise(r == "A")

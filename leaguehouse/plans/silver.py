@@ -168,16 +168,16 @@ def build_stadium_history(prev: DataFrame | None, raw_stadiums: DataFrame, teams
 
 def newest_match_versions(raw_matches: DataFrame) -> DataFrame:
     """Newest payload version per match id (latest ingestion, then response,
-    then position), typed."""
-    flat = raw_matches.select(
-        "response_id", "position", "competition", "season", "ingested_at",
-        *flatten_match_payload("payload"),
-    ).where(F.col("match_id").isNotNull())
-    return latest_per_key(
-        flat,
+    then position), typed. Only the newest version's dates and goals are cast,
+    so a bad payload does no harm once a later one corrects it."""
+    about = ["response_id", "position", "competition", "season", "ingested_at"]
+    versions = raw_matches.select(*about, "payload", flatten_match_payload("payload")[0]).where(F.col("match_id").isNotNull())
+    newest = latest_per_key(
+        versions,
         ["match_id"],
         [F.col("ingested_at").desc(), F.col("response_id").desc(), F.col("position").desc()],
     )
+    return newest.select(*about, *flatten_match_payload("payload"))
 
 
 def conform_matches(raw_matches: DataFrame, teams: DataFrame | None) -> DataFrame:

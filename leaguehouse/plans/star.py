@@ -43,8 +43,11 @@ def silver_matches(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_team(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Team dimension."""
-    return Layers(spark, source_dir).dim_team
+    """Team dimension; its home and away roles become views of the session."""
+    teams = Layers(spark, source_dir).dim_team
+    for name, view in gold.role_views(teams).items():
+        view.createOrReplaceTempView(name)
+    return teams
 
 
 def dim_season(spark: SparkSession, source_dir: str) -> DataFrame:

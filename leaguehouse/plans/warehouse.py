@@ -129,12 +129,6 @@ class Warehouse:
         names = SILVER_TABLES if layer == "silver" else GOLD_TABLES
         return {n: self.spark.read.parquet(f"{version}/{n}") for n in names}
 
-    def _write_layer(self, layer: str, tables: dict[str, DataFrame]) -> str:
-        version = new_version(self.root, layer)
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{version}/{name}")
-        return version
-
     def conform(self) -> str:
         """Write the next silver version from the raw logs and the published
         silver state (upserts and inserts on top of it). Not yet published."""

@@ -52,17 +52,20 @@ class _Node:
 
     def iter(self):
         """Descendant elements in document order."""
-        for child in self.children:
-            if isinstance(child, _Node):
-                yield child
-                yield from child.iter()
+        return (child for child in self._walk() if isinstance(child, _Node))
 
     def texts(self):
-        for child in self.children:
-            if isinstance(child, _Node):
-                yield from child.texts()
-            else:
-                yield child
+        """Text pieces in document order, without those of style and script."""
+        return (child for child in self._walk(skip=("style", "script")) if isinstance(child, str))
+
+    def _walk(self, skip: tuple[str, ...] = ()):
+        """Everything below this node; a stack of its own allows any depth."""
+        waiting = self.children[::-1]
+        while waiting:
+            child = waiting.pop()
+            yield child
+            if isinstance(child, _Node) and child.tag not in skip:
+                waiting.extend(reversed(child.children))
 
     def text(self) -> str:
         """Each text piece stripped of surrounding white space, empty pieces
@@ -100,6 +103,9 @@ class _TreeBuilder(HTMLParser):
                 del self.stack[depth:]
                 return
 
+    def handle_comment(self, data):
+        self._flush()
+
     def handle_data(self, data):
         self.pending.append(data)
 

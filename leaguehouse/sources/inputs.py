@@ -8,6 +8,7 @@ the Parquet scan only reads the columns a job projects.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MATCH_RESPONSES = T.StructType(
@@ -92,16 +93,13 @@ def read_input(spark: SparkSession, source_dir: str, name: str, fmt: str = "parq
 
     A missing input raises (Spark reports PATH_NOT_FOUND at read time), so a
     run never proceeds on a partial set of exports. ``fmt='csv'`` reads a
-    headed CSV export by column name.
+    headed CSV export by column name: columns may come in any order and beside
+    others, a missing one raises, and a field that does not parse is NULL.
     """
     schema = SCHEMAS[name]
     if fmt == "csv":
-        return (
-            spark.read.option("header", True)
-            .option("enforceSchema", False)
-            .schema(schema)
-            .csv(f"{source_dir.rstrip('/')}/{name}.csv")
-        )
+        export = spark.read.option("header", True).csv(f"{source_dir.rstrip('/')}/{name}.csv")
+        return export.select(*(F.col(f"`{c.name}`").try_cast(c.dataType).alias(c.name) for c in schema))
     return spark.read.schema(schema).parquet(table_path(source_dir, name))
 
 

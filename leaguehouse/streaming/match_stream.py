@@ -28,27 +28,25 @@ from leaguehouse.functions.names import normalize_name
 from leaguehouse.operators.merge import upsert
 from leaguehouse.plans import gold
 from leaguehouse.session import configure, work_dir
-from leaguehouse.sources.inputs import MATCH_RESPONSES
+from leaguehouse.sources.inputs import MATCH_RESPONSES, table_path
 from leaguehouse.sources.match_feed import ingest_json_records
 
 LATEST_COLUMNS = ["match_id", "competition", "season", "utc_date", "home_name", "away_name",
                   "home_goals", "away_goals", "last_fetched_at", "versions"]
 
 
-def read_responses(spark: SparkSession, folder: str, file_glob: str | None = None,
-                   files_per_trigger: int | None = None) -> DataFrame:
-    """Landed responses as a stream: new Parquet files in ``folder`` (whose
-    names match ``file_glob``, when given) are new arrivals."""
+def read_responses(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Landed responses as a stream. ``path`` is a table folder, where new
+    Parquet files are new arrivals, or a single file."""
     reader = spark.readStream.schema(MATCH_RESPONSES)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # As a pattern (its last letter in brackets) the path may name a file as well as a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _responses_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_responses(spark, source_dir, "match_responses.parquet", files_per_trigger=1)
+    return read_responses(spark, table_path(source_dir, "match_responses"), files_per_trigger=8)
 
 
 def start_match_log(responses: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -84,16 +82,6 @@ def latest_versions(responses: DataFrame) -> DataFrame:
     )
 
 
-def _latest_version_path(spark: SparkSession, table: str) -> str | None:
-    try:
-        versions = spark.read.parquet(table).select("v").distinct().orderBy(F.col("v").desc()).limit(1).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    return f"{table}/v={versions[0]['v']}" if versions else None
-
-
 def read_versioned(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
     """Highest stored version of a per-batch versioned table (below ``before``)."""
     try:
@@ -127,7 +115,10 @@ def start_latest_scores(responses: DataFrame, table: str, checkpoint: str, leagu
         if league_table is None:
             return
         stored = spark.read.parquet(f"{table}/v={batch_id}")
-        touched = batch.select("competition", "season").distinct()
+        touched = batch.select("competition", "season")
+        if prev is not None:  # a match may have left another season or competition
+            touched = touched.union(prev.join(batch.select("match_id"), "match_id", "left_semi").select("competition", "season"))
+        touched = touched.distinct()
         fresh = standings_from_latest(stored.join(touched, ["competition", "season"], "left_semi"))
         prev_table = read_versioned(spark, league_table, before=batch_id)
         kept = None if prev_table is None else prev_table.join(touched, ["competition", "season"], "left_anti")
