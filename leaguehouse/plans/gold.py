@@ -126,7 +126,7 @@ def team_sides(matches: DataFrame) -> DataFrame:
         "goals_for": F.col("away_goals"), "goals_against": F.col("home_goals"),
         "win": (r == "A").cast("int"), "draw": (r == "D").cast("int"), "loss": (r == "H").cast("int"),
     }
-    keep = [c for c in ("match_id", "competition", "season_id", "matchday") if c in matches.columns]
+    keep = [c for c in ("match_id", "competition", "season_id", "matchday", "match_date") if c in matches.columns]
     sides = unpivot_struct(matches, keep, [home, away])
     return sides.withColumn("points", (F.col("win") * 3 + F.col("draw")).cast("int"))
 

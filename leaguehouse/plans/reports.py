@@ -141,6 +141,25 @@ def squad_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def position_trend(latest: DataFrame, players: DataFrame) -> DataFrame:
+    """Exact median of counted valuations per position and season, and its
+    change from the season one year earlier."""
+    positions = players.where("player_id is not null and position is not null").select("player_id", "position").distinct()
+    medians = latest.where("market_value_in_eur is not null").join(positions, "player_id").groupBy("position", "season").agg(
+        F.count(F.lit(1)).alias("players"), F.median("market_value_in_eur").alias("median_value")
+    )
+    seasons = Window.partitionBy("position").orderBy("season")
+    follows = F.lag("season").over(seasons).cast("int") == F.col("season").cast("int") - 1
+    return medians.withColumn("change", F.when(follows, F.col("median_value") - F.lag("median_value").over(seasons)))
+
+
+def valuation_trend_per_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the median player value of each position moves from season to season."""
+    configure(spark)
+    i = Inputs(spark, source_dir)
+    return position_trend(bronze.latest_valuations(i.player_valuations, i.club_register), i.players)
+
+
 def approx_distinct_valued_players(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valuation rows and an estimate (HyperLogLog++, ~1% error) of distinct
     valued players per competition and season window."""
@@ -369,6 +388,22 @@ def standings_by_matchday(spark: SparkSession, source_dir: str) -> DataFrame:
                          "goals_for", "goals_against", "points", "position")
 
 
+def rolling_form(matches: DataFrame, last: int = 5) -> DataFrame:
+    """Points of each side in its last ``last`` matches of a season, this one
+    included, in the order they were played."""
+    sides = gold.team_sides(matches.where(F.col("match_date").isNotNull()))
+    recent = Window.partitionBy("competition", "season_id", "team").orderBy("match_date", "match_id", F.desc("side")).rowsBetween(1 - last, 0)
+    return sides.select(
+        "match_id", "side", "competition", "season_id", "team", "match_date", "points",
+        F.sum("points").over(recent).cast("int").alias("form_points"), F.count(F.lit(1)).over(recent).cast("int").alias("form_matches"),
+    )
+
+
+def team_form(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rolling points of every team over its last five matches of the season."""
+    return rolling_form(Layers(spark, source_dir).silver_matches)
+
+
 def home_advantage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Home and away result shares, points and goals per match per season."""
     m = Layers(spark, source_dir).silver_matches
