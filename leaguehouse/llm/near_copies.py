@@ -190,7 +190,6 @@ def near_copy_classes(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
     as do rows whose class has no doc_id. Texts of fewer than five words have
     one shingle, all their words.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")).withColumn("text_key", F.xxhash64("text"))
     sketches = store(docs.mapInArrow(_sketches, "doc_id long, text_key long, node long, bands array<long>"), "sketches")
     bands = sketches.where("node is not null").select("node", F.explode("bands").alias("band"))
@@ -202,7 +201,6 @@ def near_copy_classes(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
     texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("id"), "text_key", "text").join(
         chosen.select("node", F.col("component").alias("cluster"), "of.*"), ["id", "text_key"]
     ).select("cluster", "node", "text")
-    sizes = texts.groupBy("cluster").agg(F.ceil(F.sum(F.octet_length("text")) / block_bytes).cast("int").alias("blocks"))
     texts = store(texts, "cluster-texts")
     sizes = store(texts.groupBy("cluster").agg(F.ceil(F.sum(F.octet_length("text")) / block_bytes).cast("int").alias("blocks")).where("blocks > 1"), "large-clusters")
     rows = texts.join(sizes, "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn(

@@ -142,7 +142,6 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     Returns vec_id, n_links (other vectors with a cosine of at least 0.95),
     component_id (the smallest vec_id that links reach) and kept (vec_id is that).
     """
-    spark = vectors.sparkSession
     vector = F.col("embedding").cast("array<double>")
     sound = F.coalesce(
         (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0), F.lit(False)
