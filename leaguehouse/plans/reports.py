@@ -569,3 +569,28 @@ def points_per_value(spark: SparkSession, source_dir: str) -> DataFrame:
                     ppm.alias("points_per_million")).withColumn(
         "efficiency_rank", F.rank().over(w).cast("int")
     )
+
+
+def similar_names(names: DataFrame) -> DataFrame:
+    """For each team name (competition, canonical_name, source_system) that the match
+    feed lacks, the feed's most similar name by shared runs of three characters."""
+    teams = names.groupBy("competition", "canonical_name").agg(F.bool_or(F.col("source_system") == "api").alias("known"))
+    padded = F.concat(F.lit(" "), "canonical_name", F.lit(" "))
+    runs = F.when(F.length(padded) > 2, F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.length(padded) - 2, F.lit(1))), lambda i: F.substring(padded, i, F.lit(3))
+    ))).otherwise(F.array().cast("array<string>"))
+    teams = teams.withColumn("runs", runs)
+    exploded = teams.select("competition", "canonical_name", "known", F.size("runs").alias("n"), F.explode("runs").alias("run"))
+    asked = exploded.where("not known").drop("known")
+    feed = exploded.where("known").select("competition", "run", F.col("canonical_name").alias("name"), F.col("n").alias("m"))
+    shared = asked.join(feed, ["competition", "run"]).groupBy("competition", "canonical_name", "name", "n", "m").agg(F.count("*").alias("both"))
+    likeness = F.col("both") / (F.col("n") + F.col("m") - F.col("both"))
+    best = shared.groupBy("competition", "canonical_name").agg(F.min(F.struct((-likeness).alias("unlike"), "name")).alias("best"))
+    return teams.where("not known").join(best, ["competition", "canonical_name"], "left").select(
+        "competition", "canonical_name", F.col("best.name").alias("suggested_name"), F.coalesce(-F.col("best.unlike"), F.lit(0.0)).alias("similarity")
+    )
+
+
+def suggest_team_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The match feed's likely name for each team name that only other sources use."""
+    return similar_names(Layers(spark, source_dir).silver_name_xref)

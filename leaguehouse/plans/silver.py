@@ -9,7 +9,7 @@ or id); team_id and xref_id are surrogate integers kept stable across runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leaguehouse.functions import (
@@ -166,10 +166,11 @@ def build_stadium_history(prev: DataFrame | None, raw_stadiums: DataFrame, teams
     return close_superseded(merged, ["competition", "canonical_name"], "opened_date", "closed_date")
 
 
-def newest_match_versions(raw_matches: DataFrame) -> DataFrame:
+def newest_match_versions(raw_matches: DataFrame, *more: Column) -> DataFrame:
     """Newest payload version per match id (latest ingestion, then response,
     then position), typed. Only the newest version's dates and goals are cast,
-    so a bad payload does no harm once a later one corrects it."""
+    so a bad payload does no harm once a later one corrects it. ``more`` are further
+    columns computed from that version's ``payload``."""
     about = ["response_id", "position", "competition", "season", "ingested_at"]
     versions = raw_matches.select(*about, "payload", flatten_match_payload("payload")[0]).where(F.col("match_id").isNotNull())
     newest = latest_per_key(
@@ -177,13 +178,14 @@ def newest_match_versions(raw_matches: DataFrame) -> DataFrame:
         ["match_id"],
         [F.col("ingested_at").desc(), F.col("response_id").desc(), F.col("position").desc()],
     )
-    return newest.select(*about, *flatten_match_payload("payload"))
+    return newest.select(*about, *flatten_match_payload("payload"), *more)
 
 
-def conform_matches(raw_matches: DataFrame, teams: DataFrame | None) -> DataFrame:
+def conform_matches(raw_matches: DataFrame, teams: DataFrame | None, **more: Column) -> DataFrame:
     """One conformed row per match from its newest version: dropped when that
-    version has no home score or a team that does not resolve."""
-    newest = newest_match_versions(raw_matches).where(F.col("home_goals").isNotNull())
+    version has no home score or a team that does not resolve. ``more`` names
+    further columns computed from the kept version's ``payload``."""
+    newest = newest_match_versions(raw_matches, *(c.alias(name) for name, c in more.items())).where(F.col("home_goals").isNotNull())
     resolved = _resolve(newest, teams, "home_name", "home_team")
     resolved = _resolve(resolved, teams, "away_name", "away_team")
     return resolved.select(
@@ -198,6 +200,7 @@ def conform_matches(raw_matches: DataFrame, teams: DataFrame | None) -> DataFram
         match_outcome("home_goals", "away_goals").alias("result"),
         match_slug("kickoff", "home_tla", "away_tla").alias("match_slug"),
         "matchday",
+        *more,
     )
 
 

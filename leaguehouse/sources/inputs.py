@@ -23,6 +23,22 @@ MATCH_RESPONSES = T.StructType(
     ]
 )
 
+MATCH_REPORTS = T.StructType(
+    [
+        T.StructField("report_id", T.LongType()),
+        T.StructField("match_id", T.LongType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("bookings", T.ArrayType(T.StructType(
+            [
+                T.StructField("minute", T.IntegerType()),
+                T.StructField("team_id", T.LongType()),
+                T.StructField("player", T.StringType()),
+                T.StructField("card", T.StringType()),
+            ]
+        ))),
+    ]
+)
+
 PLAYER_VALUATIONS = T.StructType(
     [
         T.StructField("player_id", T.LongType()),
@@ -76,6 +92,7 @@ SPELLING_FIXES = T.StructType(
 
 SCHEMAS: dict[str, T.StructType] = {
     "match_responses": MATCH_RESPONSES,
+    "match_reports": MATCH_REPORTS,
     "player_valuations": PLAYER_VALUATIONS,
     "players": PLAYERS,
     "club_register": CLUB_REGISTER,
@@ -104,7 +121,7 @@ def read_input(spark: SparkSession, source_dir: str, name: str, fmt: str = "parq
 
 
 class Inputs:
-    """The six landed inputs of one source folder, read lazily."""
+    """The landed inputs of one source folder, read lazily."""
 
     def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
         self.spark = spark
