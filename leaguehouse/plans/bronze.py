@@ -24,7 +24,7 @@ from leaguehouse.functions import (
 from leaguehouse.functions.names import normalize_name, remap_values
 from leaguehouse.functions.payload import MATCH_PAYLOAD_SCHEMA
 from leaguehouse.operators.keys import latest_per_key
-from leaguehouse.session import configure
+from leaguehouse.session import configure, store
 from leaguehouse.sources.html_tables import extract_html_table
 from leaguehouse.sources.inputs import Inputs
 from leaguehouse.sources.match_feed import ingest_json_records, response_items
@@ -53,11 +53,11 @@ def flatten_payloads(raw_matches: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_payloads(raw_matches: DataFrame) -> DataFrame:
-    """Payloads that cannot become a match row, with the first failing check:
-    bad_id, bad_date, missing_team, missing_score, bad_score. Never raises."""
-    p = F.from_json("payload", MATCH_PAYLOAD_SCHEMA)
-    parsed = raw_matches.select("response_id", "position", p.alias("p"))
+def judge_payloads(raw_matches: DataFrame) -> DataFrame:
+    """The raw log with match_id (null if unreadable) and the reason why a payload
+    cannot become a match row, its first failing check: bad_id, bad_date,
+    missing_team, missing_score, bad_score; null for clean ones. Never raises."""
+    parsed = raw_matches.withColumn("p", F.from_json("payload", MATCH_PAYLOAD_SCHEMA))
     id_text = F.col("p.id")
     id_ok = id_text.rlike(r"^-?[0-9]+$") & id_text.try_cast("bigint").isNotNull()
     date_text = F.col("p.utcDate")
@@ -80,11 +80,10 @@ def quarantine_payloads(raw_matches: DataFrame) -> DataFrame:
         .when(~(goal_ok(gh) & goal_ok(ga)), "bad_score")
     )
     return parsed.select(
-        "response_id",
-        "position",
+        *raw_matches.columns,
         F.when(id_ok, id_text.try_cast("bigint")).alias("match_id"),
         reason.alias("reason"),
-    ).where(F.col("reason").isNotNull())
+    )
 
 
 def response_status(responses: DataFrame) -> DataFrame:
@@ -345,9 +344,10 @@ def flatten_match_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_match_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Payloads that cannot become a match row, with the reason."""
+    """Store the payloads that cannot become a match row, with the reason, and return them."""
     configure(spark)
-    return quarantine_payloads(raw_match_log(Inputs(spark, source_dir).match_responses))
+    judged = judge_payloads(raw_match_log(Inputs(spark, source_dir).match_responses))
+    return store(judged.where("reason is not null").select("response_id", "position", "match_id", "reason"), "quarantine")
 
 
 def response_status_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ rebuild gold, gate it, publishing each layer only when its gate passes.
 Layout under a warehouse root (any Hadoop-compatible path shared by the
 cluster):
 
-    bronze/<log>/run_id=<run>/      append-only raw logs
+    bronze/<log>/run_id=<run>/      append-only raw logs; match payloads that
+                                    cannot become a match row lie apart, in
+                                    quarantined=true, with the reason
     silver/v-<id>/<table>/          one folder per conform run
     gold/v-<id>/<table>/            one folder per star-schema build
     _published/                     publish log: (layer, version, time)
@@ -46,10 +48,6 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-class SimulatedCrash(RuntimeError):
-    """Raised on purpose to exercise a stop between writing and publishing."""
-
-
 @dataclass
 class RunReport:
     attempt: int = 1
@@ -58,6 +56,10 @@ class RunReport:
     def add(self, stage: str, status: str, violations: int = 0, version: str | None = None, detail: str = ""):
         self.rows.append((self.attempt, stage, status, int(violations), version, detail))
 
+    @property
+    def violations(self) -> int:
+        return sum(row[3] for row in self.rows)
+
 
 class Warehouse:
     """Stored layers under ``root`` and the steps that move data through them."""
@@ -99,8 +101,9 @@ class Warehouse:
         seen = self._read_log("matches")
         if seen is not None:
             responses = responses.join(seen.select("response_id").distinct(), "response_id", "left_anti")
-        bronze.raw_match_log(responses).write.mode("append").partitionBy("run_id").parquet(
-            self._log_path("matches"))
+        payloads = bronze.judge_payloads(bronze.raw_match_log(responses))
+        payloads.withColumn("quarantined", F.col("reason").isNotNull()).write.mode("append").partitionBy(
+            "run_id", "quarantined").parquet(self._log_path("matches"))
 
         values = bronze.raw_values_log(inputs.player_valuations, inputs.players, inputs.club_register,
                                        run_id, F.current_timestamp(), seasons or bronze.DEFAULT_SEASONS)
@@ -114,6 +117,10 @@ class Warehouse:
         stadiums.write.mode("append").partitionBy("run_id").parquet(self._log_path("stadiums"))
         return run_id
 
+    def quarantine(self) -> DataFrame:
+        """The landed payloads that cannot become a match row, each with its reason."""
+        return self.raw_logs()[0].where(F.col("reason").isNotNull())
+
     def bronze_violations(self) -> DataFrame:
         m, v, s = self.raw_logs()
         return gates.bronze_rules(m, v, s)
@@ -131,8 +138,13 @@ class Warehouse:
 
     def conform(self) -> str:
         """Write the next silver version from the raw logs and the published
-        silver state (upserts and inserts on top of it). Not yet published."""
+        silver state (upserts and inserts on top of it). Not yet published.
+
+        Payloads whose id, date or score cannot be read stay in quarantine. Those
+        that lack a team or score go on: as the newest version of a match they
+        decide whether it stays."""
         m, v, s = self.raw_logs()
+        m = m.where(F.col("reason").isNull() | F.col("reason").startswith("missing"))
         prev = self.read_layer("silver") or {}
         names = silver.team_name_sources(m, v, s)
         teams = silver.build_teams(prev.get("silver_teams"), names)
@@ -195,30 +207,27 @@ class Warehouse:
             report.add(f"{stage}_gate", status, failed.count, None, "; ".join(failed.messages))
             return policy != "stop"
 
-    def run(self, inputs: Inputs, policy: str = "stop", report: RunReport | None = None,
-            crash_before_publish: str | None = None) -> RunReport:
+    def advance(self, layer: str, report: RunReport, policy: str) -> bool:
+        """Write the next version of ``layer``, gate it and publish it if the gate lets it pass."""
+        build, check = {
+            "silver": (self.conform, self.silver_violations), "gold": (self.build_gold, self.gold_violations),
+        }[layer]
+        version = build()
+        report.add(f"{layer}_write", "written", 0, version)
+        if not self._gate(report, layer, check(version), policy):
+            return False
+        publish(self.spark, self.root, layer, version)
+        report.add(f"{layer}_publish", "published", 0, version)
+        return True
+
+    def run(self, inputs: Inputs, policy: str = "stop", report: RunReport | None = None) -> RunReport:
         """One warehouse run. ``policy='stop'`` halts at the first failed gate;
-        ``'record'`` records violations and publishes anyway.
-        ``crash_before_publish`` names a layer to stop at on purpose after
-        writing it and before publishing it."""
+        ``'record'`` records violations and publishes anyway."""
         report = report or RunReport()
         run_id = self.land(inputs)
         report.add("land", "done", 0, None, run_id)
-        if not self._gate(report, "bronze", self.bronze_violations(), policy):
-            return report
-        for layer, build, check in (
-            ("silver", self.conform, self.silver_violations),
-            ("gold", self.build_gold, self.gold_violations),
-        ):
-            version = build() if layer == "silver" else build(self.published("silver"))
-            report.add(f"{layer}_write", "written", 0, version)
-            if not self._gate(report, layer, check(version), policy):
-                return report
-            if crash_before_publish == layer:
-                report.add(f"{layer}_publish", "crashed", 0, self.published(layer))
-                raise SimulatedCrash(f"stopped before publishing {layer}")
-            publish(self.spark, self.root, layer, version)
-            report.add(f"{layer}_publish", "published", 0, version)
+        if self._gate(report, "bronze", self.bronze_violations(), policy) and self.advance("silver", report, policy):
+            self.advance("gold", report, policy)
         return report
 
     def summary(self, layer: str) -> DataFrame:
@@ -247,45 +256,36 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return _report_df(spark, wh.run(Inputs(spark, source_dir), policy="stop"))
 
 
-def conform_silver_layer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land the sources and publish one conformed layer; returns the row
-    counts of the published silver tables."""
-    wh = Warehouse(spark, work_dir(spark, "warehouse"))
+def _publish_layers(spark: SparkSession, source_dir: str, layers: list[str]) -> DataFrame:
+    """Row counts of the last of ``layers``, with the violations that the gates recorded on the way."""
+    wh, report = Warehouse(spark, work_dir(spark, "warehouse")), RunReport()
     wh.land(Inputs(spark, source_dir))
-    publish(spark, wh.root, "silver", wh.conform())
-    return wh.summary("silver")
+    for layer in layers:
+        wh.advance(layer, report, "record")
+    return wh.summary(layers[-1]).withColumn("violations", F.lit(report.violations).cast("long"))
+
+
+def conform_silver_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the sources, then conform, gate and publish the silver tables together."""
+    return _publish_layers(spark, source_dir, ["silver"])
 
 
 def build_gold_layer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land, conform and publish silver, then build and publish the star
-    schema; returns the row counts of the published gold tables."""
-    wh = Warehouse(spark, work_dir(spark, "warehouse"))
-    wh.land(Inputs(spark, source_dir))
-    publish(spark, wh.root, "silver", wh.conform())
-    publish(spark, wh.root, "gold", wh.build_gold())
-    return wh.summary("gold")
+    """Land and conform the sources, then build, gate and publish the star schema."""
+    return _publish_layers(spark, source_dir, ["silver", "gold"])
 
 
 def resume_after_failed_gate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Restart behaviour, shown on the real inputs: attempt 1 stops at the
-    first failed gate; attempt 2 crashes after writing silver and before
-    publishing it; attempt 3 reruns with violations recorded and completes.
-    The report shows that stopped attempts publish nothing, and that reruns
-    land no payload twice."""
+    """Run until a gate fails, then again over the same warehouse with violations
+    recorded. The report shows what was published after each attempt and that the
+    second one landed no payload twice."""
     wh = Warehouse(spark, work_dir(spark, "warehouse"))
-    inputs = Inputs(spark, source_dir)
-    report = RunReport(attempt=1)
-    wh.run(inputs, policy="stop", report=report)
-    report.add("published_after_stop", "checked", 0, wh.published("silver"), f"gold={wh.published('gold')}")
-    report.attempt = 2
-    try:
-        wh.run(inputs, policy="record", report=report, crash_before_publish="silver")
-    except SimulatedCrash:
-        report.add("published_after_crash", "checked", 0, wh.published("silver"), f"gold={wh.published('gold')}")
-    report.attempt = 3
-    wh.run(inputs, policy="record", report=report)
-    m, _, _ = wh.raw_logs()
-    report.add("raw_match_rows", "checked", m.count(), None, "rows in the raw match log after three attempts")
+    report = RunReport()
+    for attempt, policy in enumerate(["stop", "record"], 1):
+        report.attempt = attempt
+        wh.run(Inputs(spark, source_dir), policy, report)
+        report.add("published", "checked", 0, wh.published("silver"), f"gold={wh.published('gold')}")
+        report.add("raw_match_rows", "checked", 0, None, str(wh.raw_logs()[0].count()))
     return _report_df(spark, report)
 
 
