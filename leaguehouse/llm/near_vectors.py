@@ -7,8 +7,9 @@ all vectors on a common list share at least two pivots. Vectors on one list are
 compared exactly, in double precision, and a link counts on the first list that
 both are on.
 
-Pivots are a sample of at most ``PIVOTS`` vectors; every vector is indexed. Equal
-vectors are one entry with a count. Lists are compared in blocks of
+Pivots are at most ``PIVOTS`` vectors of a sample that lie far apart. A dense group,
+however large, thus holds few of them, and its vectors agree on which are nearest.
+Every vector is indexed. Equal vectors are one entry with a count. Lists are compared in blocks of
 ``BLOCK_ROWS``, so a long one becomes many tasks of bounded size; the comparisons
 inside a long list still grow with its square, as each link has to be counted.
 
@@ -33,6 +34,8 @@ from leaguehouse.session import discard, store
 
 COSINE = 0.95
 PIVOTS = 128
+#: Vectors that pivots are chosen from.
+SAMPLE = 2048
 NEAREST = 6
 BLOCK_ROWS = 1024
 _LISTS = list(combinations(range(NEAREST), 2))
@@ -45,6 +48,16 @@ def unit(values: np.ndarray) -> np.ndarray:
     return values / np.sqrt(np.einsum("ij,ij->i", values, values))[:, None]
 
 
+def choose_pivots(sample: np.ndarray) -> np.ndarray:
+    """Up to PIVOTS rows of ``sample`` (unit vectors), each the one farthest from those before it."""
+    chosen, closest = [0], sample @ sample[0]
+    while len(chosen) < min(PIVOTS, len(sample)):
+        closest[chosen[-1]] = np.inf
+        chosen.append(int(closest.argmin()))
+        closest = np.maximum(closest, sample @ sample[chosen[-1]])
+    return sample[chosen]
+
+
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Numbers of the nearest pivots of each vector, nearest first."""
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :NEAREST]
@@ -56,11 +69,11 @@ def _lists_of(near: np.ndarray) -> np.ndarray:
     return np.stack([near[:, i] * PIVOTS + near[:, j] for i, j in _LISTS], axis=1)
 
 
-def _first_common(near_a: np.ndarray, near_b: np.ndarray) -> np.ndarray:
-    """The first list that both vectors of each pair are on."""
-    none = PIVOTS * PIVOTS
-    shared = np.sort(np.where((near_a[:, :, None] == near_b[:, None, :]).any(axis=2), near_a, none), axis=1)
-    return shared[:, 0] * PIVOTS + shared[:, 1]
+def _pivots_below(near: np.ndarray, end: int) -> np.ndarray:
+    """A row of zeros and ones for each vector: which pivots before ``end`` are among its nearest."""
+    marks = np.zeros((len(near), PIVOTS), np.float32)
+    np.put_along_axis(marks, near, 1, axis=1)
+    return marks[:, :end]
 
 
 def _indexer(pivots: dict[int, np.ndarray]):
@@ -71,7 +84,8 @@ def _indexer(pivots: dict[int, np.ndarray]):
                 part = batch.filter(pa.array(sizes == size))
                 flat = part.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
                 near = nearest_pivots(unit(flat), pivots[int(size)])
-                near = np.pad(near, ((0, 0), (0, NEAREST - near.shape[1])), constant_values=-1)
+                if near.shape[1] < NEAREST:  # a handful of vectors, which all share the missing numbers
+                    near = np.tile(np.arange(NEAREST), (len(near), 1))
                 yield pa.RecordBatch.from_arrays([
                     part.column("node"), part.column("copies"), part.column("size"), part.column("vector"),
                     pa.FixedSizeListArray.from_arrays(pa.array(near.ravel(), pa.int32()), NEAREST).cast(pa.list_(pa.int32())),
@@ -108,18 +122,19 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size, key, left, right = (table[c][0].as_py() for c in ("size", "list", "left", "right"))
         node, copies, block = (table[c].to_numpy() for c in ("node", "copies", "block"))
         vectors = unit(table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(n, size))
-        near = np.sort(table["near"].combine_chunks().flatten().to_numpy().reshape(n, NEAREST), axis=1)
+        near = table["near"].combine_chunks().flatten().to_numpy().reshape(n, NEAREST)
+        # On their first common list, two vectors share one pivot before the list's second.
+        marks = _pivots_below(near, key % PIVOTS)
         one, other = np.flatnonzero(block == left), np.flatnonzero(block == right)
         links, label = np.zeros(n, np.int64), np.arange(n)
         pairs = []
         for lo in range(0, len(one), 256):
             rows = one[lo : lo + 256]
-            a, b = np.nonzero(vectors[rows] @ vectors[other].T >= COSINE)
+            first = marks[rows] @ marks[other].T == 1
+            a, b = np.nonzero(first & (vectors[rows] @ vectors[other].T >= COSINE))
             a, b = rows[a], other[b]
             if left == right:
                 a, b = a[a < b], b[a < b]
-            first = _first_common(near[a], near[b]) == key
-            a, b = a[first], b[first]
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
             pairs.append((a, b))
@@ -156,8 +171,8 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     sizes = Counter({r["size"]: r["count"] for r in distinct.groupBy("size").count().collect()})
     pivots = {}
     for size in sizes:
-        sample = distinct.where(F.col("size") == size).orderBy(F.xxhash64("node")).limit(PIVOTS).select("vector").toPandas()["vector"]
-        pivots[size] = unit(np.array(sample.tolist()))
+        sample = distinct.where(F.col("size") == size).orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector").toPandas()["vector"]
+        pivots[size] = choose_pivots(unit(np.array(sample.tolist())))
     index = distinct.select("node", "copies", "size", "vector").mapInArrow(
         _indexer(pivots), "node long, copies long, size int, vector array<double>, near array<int>"
     )

@@ -82,3 +82,15 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert (found <= true).all() and found.sum() >= 0.97 * true.sum() > 2000
     assert all(got[2000 + i].n_links == 0 and got[2000 + i].component_id == 2000 + i for i in range(len(odd)))
     assert got[5].component_id <= 4
+
+
+def test_links_inside_a_group_of_a_third_of_all_vectors(spark):
+    draws = np.random.default_rng(4)
+    centres = np.vstack([np.repeat(draws.normal(size=(1, 64)), 1000, axis=0), np.repeat(draws.normal(size=(250, 64)), 8, axis=0)])
+    vectors = centres + 0.2 * draws.normal(size=(3000, 64))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = near_vectors.link_vectors(rows).orderBy("vec_id").toPandas()["n_links"].to_numpy()
+    unit = near_vectors.unit(vectors)
+    true = (unit @ unit.T >= near_vectors.COSINE).sum(axis=1) - 1
+    assert (found <= true).all() and true[:1000].sum() > 100_000
+    assert found[:1000].sum() >= 0.97 * true[:1000].sum() and found[1000:].sum() >= 0.97 * true[1000:].sum()
