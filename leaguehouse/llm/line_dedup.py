@@ -13,8 +13,9 @@ and shuffled; the rest are made again for the lines to compare. Joins and counts
 DataFrame operations.
 
 The counts are kept in ``COUNTERS`` counters by hash. A wrong count moves a shingle
-in the order, the same way in every line, and costs time but no match. Shingles are
-stood for by 31-bit codes.
+in the order, the same way in every line, and costs time but no match. Short codes
+of the shingles only order them and find candidates; whether lines are equal or
+similar is decided by 64-bit hashes.
 
 Lines come in the order of doc_id, row and line number; a line goes if any earlier
 line matches it. Lines without words stay. A null text has no lines. Repeated rows
@@ -59,8 +60,8 @@ def _frequencies(text: DataFrame) -> np.ndarray:
     return out
 
 
-def line_codes(lines: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each line as sorted integers, rare ones first, and the line bounds."""
+def line_codes(lines: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Short codes and hashes of the distinct shingles of each line, rare ones first, and the line bounds."""
     words = words_of(lines)
     hashes, bounds = shingles_of(words, SHINGLE_WORDS)
     line = np.repeat(np.arange(len(lines)), np.diff(bounds))
@@ -70,21 +71,28 @@ def line_codes(lines: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndar
     for k in range(SHINGLE_WORDS):
         rarest = np.minimum(rarest, count[np.minimum(at + k, last)])
     code = (rarest << 26) | (hashes >> np.uint64(38)).astype(np.int64)
-    keys = np.unique((line << _CODE_BITS) | code)
-    return keys & ((1 << _CODE_BITS) - 1), np.searchsorted(keys >> _CODE_BITS, np.arange(len(lines) + 1))
-
-
-def _set_hashes(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One hash for each set of codes; 0 for an empty one."""
+    keys = (line << _CODE_BITS) | code
+    order = np.argsort(keys, kind="stable")
+    if ((keys[order[1:]] == keys[order[:-1]]) & (hashes[order[1:]] != hashes[order[:-1]])).any():
+        order = np.lexsort((hashes, keys))  # shingles with the same code need the same order in every line
+    keys, hashes = keys[order], hashes[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (hashes[1:] != hashes[:-1])
+    keys, hashes = keys[new], hashes[new]
+    return keys & ((1 << _CODE_BITS) - 1), hashes, np.searchsorted(keys >> _CODE_BITS, np.arange(len(lines) + 1))
+
+
+def _set_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One hash for each set of shingles; 0 for an empty one."""
     out = np.zeros(len(bounds) - 1, np.uint64)
     filled = np.flatnonzero(np.diff(bounds))
     if len(filled):
-        out[filled] = mix(np.add.reduceat(mix(codes.astype(np.uint64) + np.uint64(1)), bounds[filled])) | np.uint64(1)
+        out[filled] = mix(np.add.reduceat(mix(hashes), bounds[filled])) | np.uint64(1)
     return out.view(np.int64)
 
 
-def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values, pa.int32()))
+def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values, kind))
 
 
 def _line_heads(rarity: np.ndarray):
@@ -97,15 +105,15 @@ def _line_heads(rarity: np.ndarray):
                 split = pc.split_pattern(pc.fill_null(text, ""), "\n")
                 parent = pc.list_parent_indices(split).to_numpy()
                 number = np.arange(len(parent)) - np.searchsorted(parent, parent)
-                codes, bounds = line_codes(split.flatten(), rarity)
-                sizes, sets = np.diff(bounds), _set_hashes(codes, bounds)
+                codes, hashes, bounds = line_codes(split.flatten(), rarity)
+                sizes, sets = np.diff(bounds), _set_hashes(hashes, bounds)
                 first = np.where(sizes > 0, sizes - np.ceil(sizes * SIMILARITY - 1e-9).astype(np.int64) + 1, 0)
                 place = np.arange(len(codes)) - np.repeat(bounds[:-1], sizes)
                 about = [batch.column(c).take(pa.array(parent)) for c in ("row", "doc_id", "text_key")]
                 null = text.is_null().to_numpy(zero_copy_only=False)[parent]
                 yield pa.RecordBatch.from_arrays([
                     *about, pa.array(number, pa.int32(), mask=null), pa.array(sets, mask=sets == 0), pa.array(sizes, pa.int32()),
-                    _lists(codes[place < np.repeat(first, sizes)], first),
+                    _lists(codes[place < np.repeat(first, sizes)], first, pa.int32()),
                 ], names=["row", "doc_id", "text_key", "line", "set", "n", "heads"])
 
     return run
@@ -120,8 +128,8 @@ def _whole_lines(rarity: np.ndarray):
                 split = pc.split_pattern(batch.column("text").cast(pa.large_string()), "\n")
                 asked = batch.column("lines")
                 starts = split.offsets.to_numpy()[pc.list_parent_indices(asked).to_numpy()]
-                codes, bounds = line_codes(split.values.take(pa.array(starts + asked.flatten().to_numpy())), rarity)
-                yield pa.RecordBatch.from_arrays([pa.array(_set_hashes(codes, bounds)), _lists(codes, np.diff(bounds))], names=["set", "tokens"])
+                _, hashes, bounds = line_codes(split.values.take(pa.array(starts + asked.flatten().to_numpy())), rarity)
+                yield pa.RecordBatch.from_arrays([pa.array(_set_hashes(hashes, bounds)), _lists(hashes.view(np.int64), np.diff(bounds), pa.int64())], names=["set", "tokens"])
 
     return run
 
@@ -130,9 +138,11 @@ def _linked(pairs: pa.Table, known: pa.Table) -> np.ndarray:
     """Whether each pair (node, b) is similar enough, by the shingles in ``known``."""
     nodes, chosen = np.unique(known["node"].to_numpy(), return_index=True)
     lists = known["tokens"].combine_chunks().take(pa.array(chosen))
-    codes, bounds = lists.flatten().to_numpy().astype(np.int64), lists.offsets.to_numpy().astype(np.int64)
+    bounds = lists.offsets.to_numpy().astype(np.int64)
     sizes = np.diff(bounds)
-    keys = (np.repeat(np.arange(len(nodes)), sizes) << _CODE_BITS) | codes
+    _, number = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    keys = np.sort((np.repeat(np.arange(len(nodes)), sizes) << 32) | number)
+    numbers = keys & ((1 << 32) - 1)
     a, b = (np.searchsorted(nodes, pairs[c].to_numpy()) for c in ("node", "b"))
     common, ends, lo = np.zeros(len(a), np.int64), np.cumsum(sizes[a]), 0
     while lo < len(a):
@@ -141,7 +151,7 @@ def _linked(pairs: pa.Table, known: pa.Table) -> np.ndarray:
         mine = sizes[a[lo:hi]]
         starts = ends[lo:hi] - mine - done
         at = np.arange(ends[hi - 1] - done) + np.repeat(bounds[a[lo:hi]] - starts, mine)
-        wanted = (np.repeat(b[lo:hi], mine) << _CODE_BITS) | codes[at]
+        wanted = (np.repeat(b[lo:hi], mine) << 32) | numbers[at]
         found = keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] == wanted
         common[lo:hi] = np.add.reduceat(found.astype(np.int64), starts)
         lo = hi
@@ -193,7 +203,7 @@ def _verified(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
     )
     members = blocks.select("leader", "part", F.explode(F.array("a", "b")).alias("set")).distinct().join(tokens, "set")
     rows = members.select("leader", "part", F.col("set").alias("node"), F.lit(None).cast("long").alias("b"), "tokens").union(
-        blocks.select("leader", "part", "a", "b", F.lit(None).cast("array<int>"))
+        blocks.select("leader", "part", "a", "b", F.lit(None).cast("array<long>"))
     )
     links = store(rows.repartition("leader", "part").sortWithinPartitions("leader", "part", "b").mapInArrow(_compare, "a long, b long"), "line-links")
     discard(least, led)
@@ -230,7 +240,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # Texts are found by doc_id and content, which stay the same however often they are read.
     where = sets.join(asked, "set").groupBy(F.coalesce("first.doc_id", F.lit(-1)).alias("id"), "first.text_key").agg(F.collect_set("first.line").alias("lines"))
     texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("id"), "text_key", "text").join(where, ["id", "text_key"]).dropDuplicates(["id", "text_key"]).select("text", "lines")
-    tokens = store(texts.mapInArrow(_whole_lines(rarity), "set long, tokens array<int>"), "line-tokens")
+    tokens = store(texts.mapInArrow(_whole_lines(rarity), "set long, tokens array<long>"), "line-tokens")
     found = _verified(pairs, tokens)
     discard(pairs, tokens)
     links = found.union(found.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -68,6 +68,12 @@ def test_repeated_lines_equal_brute_force(spark, prose):
     assert line_dedup.repeated_lines(table.limit(0)).collect() == []
 
 
+def test_many_different_short_lines_all_stay(spark):
+    docs = [(i, "\n".join(f"entry {i} number {k}" for k in range(2000))) for i in range(60)]
+    table = spark.createDataFrame([(i, i, t) for i, t in docs], "row long, " + DOCS)
+    assert [(r.n_lines, r.removed) for r in line_dedup.repeated_lines(table).collect()] == [(2000, [])] * 60
+
+
 def test_toxicity_learns_stems_and_reads_clauses(spark, prose):
     # The insult "grubble" is made up for the test; it only stands in texts labelled toxic.
     docs = [(i, " ".join([*prose(i, 60), *(["you", "grubblek", "and", "grubbles"] if i % 4 == 0 else []), *prose(i + 999, 20)])) for i in range(400)]
