@@ -5,7 +5,7 @@ shared (Jaccard). Words are runs of digits, letters and non-ASCII characters,
 compared without the case of A-Z.
 
 1. Texts with the same words in the same order form one class by a 64-bit hash.
-2. Every shingle, weighted by its letters, is a Poisson process: its arrivals
+2. Every shingle, weighted a little by its letters, is a Poisson process: its arrivals
    hit random registers of the signature, and the earliest arrival owns a
    register. A text's processes stop once no later arrival can win. Two
    registers agree with the probability Jaccard of the weighted shingles.
@@ -33,7 +33,8 @@ from leaguehouse.session import discard, store
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: 32 bands of 8 registers: a pair at 0.8 shares a band with probability 0.997.
+#: 32 bands of 8 registers: a pair at 0.8 shares a band with probability 0.997 if all
+#: shingles weigh the same, and 0.993 if those that differ weigh the most.
 BANDS, BAND_ROWS = 32, 8
 REGISTERS = BANDS * BAND_ROWS
 #: Text bytes of a cluster that one task compares at once.
@@ -43,11 +44,14 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_weights(words: Words, size: int, bounds: np.ndarray) -> np.ndarray:
-    """Bytes of the words in each shingle, in the order of ``shingles_of``."""
+    """Weights of 1 to 1.1, growing with the bytes of a shingle's words, in the order of ``shingles_of``.
+
+    In this range a few very long words cannot outweigh the rest of a text.
+    """
     sums = np.concatenate([[0], np.cumsum(words.ends - words.starts)])
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     at = np.arange(bounds[-1]) - bounds[row] + words.first[row]
-    return (sums[np.minimum(at + size, words.first[row + 1])] - sums[at]).astype(float)
+    return 1 + np.minimum(sums[np.minimum(at + size, words.first[row + 1])] - sums[at], 50) / 500
 
 
 def prob_minhash(elements: np.ndarray, weights: np.ndarray, bounds: np.ndarray, registers: int = REGISTERS) -> np.ndarray:

@@ -38,6 +38,15 @@ def test_one_of_each_class_stays_with_its_columns(spark, rows):
     assert ids == sorted(i or -1 for i, *_ in rows if i not in (11, 12, 13, 5))
 
 
+def test_copies_that_differ_in_one_very_long_word(spark, prose):
+    docs = []
+    for i in range(20):
+        words = prose(500 + i, 100)
+        docs += [(2 * i + k, " ".join([*words[:50], mark * 400, *words[50:]])) for k, mark in enumerate("xy")]
+    found = near_copies.near_copy_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(40)}
+
+
 def test_empty_table(spark):
     assert near_copies.near_copy_classes(spark.createDataFrame([], SCHEMA)).collect() == []
 
