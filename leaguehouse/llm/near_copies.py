@@ -15,7 +15,8 @@ compared without the case of A-Z.
 
 Large clusters are dealt out in blocks of bounded size. One text of each class
 found in a block, and then every text outside its cluster's main class, is also
-compared with all other blocks, so the classes are those of all candidate pairs.
+compared with all others, so the classes are those of all candidate pairs. The texts
+that ask for this have blocks of their own, and a task holds two blocks at most.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguehouse.llm.components import connected_components
@@ -37,7 +38,7 @@ SIMILARITY = 0.8
 #: shingles weigh the same, and 0.993 if those that differ weigh the most.
 BANDS, BAND_ROWS = 32, 8
 REGISTERS = BANDS * BAND_ROWS
-#: Text bytes of a cluster that one task compares at once.
+#: Text bytes in a block of a cluster; one task compares one or two blocks at once.
 BLOCK_BYTES = 16 << 20
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -118,20 +119,21 @@ def link_block(elements: np.ndarray, bounds: np.ndarray, classes: np.ndarray, as
     """Links with Jaccard of at least SIMILARITY that join different classes of one block.
 
     ``elements[bounds[i]:bounds[i + 1]]`` are the distinct shingles of text i.
-    Each text that ``asks`` is compared with all texts that are not yet in its
-    class, those near the block's common wording first, as they link most.
+    Each text that ``asks`` is compared with those that do not, or with all if all
+    ask, unless they are in its class already. Texts near the block's common wording
+    come first, as they link most.
     """
     sizes, n = np.diff(bounds), len(bounds) - 1
     vocabulary, element = np.unique(elements, return_inverse=True)
     common = np.add.reduceat(np.bincount(element)[element], bounds[:-1]) / sizes
-    labels, waiting, links = classes.copy(), np.ones(n, bool), []
+    labels, waiting, links = classes.copy(), np.ones(n, bool) if asks.all() else ~asks, []
     mark = np.zeros(len(vocabulary), bool)
     for i in np.argsort(-common, kind="stable"):
         if not asks[i]:
             continue
         waiting[i] = False
         others = np.flatnonzero(
-            (labels != labels[i]) & (waiting | ~asks) & (sizes >= SIMILARITY * sizes[i]) & (sizes <= sizes[i] / SIMILARITY)
+            (labels != labels[i]) & waiting & (sizes >= SIMILARITY * sizes[i]) & (sizes <= sizes[i] / SIMILARITY)
         )
         if not len(others):
             continue
@@ -149,7 +151,7 @@ def link_block(elements: np.ndarray, bounds: np.ndarray, classes: np.ndarray, as
 
 
 def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read rows sorted by cluster and block; yield the links of each block."""
+    """Read rows sorted by cluster and blocks; yield the links of each pair of blocks."""
 
     def blocks() -> Iterator[tuple]:
         kept, last = [], None
@@ -158,14 +160,14 @@ def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 words = words_of(batch.column("text"))
                 right = _text_hashes(words).view(np.int64) == batch.column("node").to_numpy()
                 elements, bounds = shingles_of(words, SHINGLE_WORDS)
-                columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("cluster", "block", "node", "class", "asks")]
+                columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("cluster", "left", "right", "node", "class", "asks")]
                 for i in np.flatnonzero(right):
-                    key = columns[0][i], columns[1][i]
+                    key = columns[0][i], columns[1][i], columns[2][i]
                     if key != last and kept:
                         yield kept
                         kept = []
                     last = key
-                    kept.append((columns[2][i], columns[3][i], columns[4][i], np.unique(elements[bounds[i] : bounds[i + 1]])))
+                    kept.append((columns[3][i], columns[4][i], columns[5][i], np.unique(elements[bounds[i] : bounds[i + 1]])))
         if kept:
             yield kept
 
@@ -181,8 +183,8 @@ def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(rows: DataFrame) -> DataFrame:
-    rows = rows.select("cluster", "block", "node", "class", "asks", "text")
-    return rows.repartition("cluster", "block").sortWithinPartitions("cluster", "block").mapInArrow(_block_links, "a long, b long")
+    rows = rows.select("cluster", "left", "right", "node", "class", "asks", "text")
+    return rows.repartition("cluster", "left", "right").sortWithinPartitions("cluster", "left", "right").mapInArrow(_block_links, "a long, b long")
 
 
 def near_copy_classes(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -210,11 +212,12 @@ def near_copy_classes(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
     rows = texts.join(sizes, "cluster", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn(
         "block", F.pmod(F.xxhash64("node"), "blocks").cast("int")
     )
-    links = store(_compare(rows.withColumns({"class": F.col("node"), "asks": F.lit(True)})), "near-links")
+    links = store(_compare(rows.withColumns({"left": F.col("block"), "right": F.col("block"), "class": F.col("node"), "asks": F.lit(True)})), "near-links")
     classes = connected_components(links)
     if not sizes.isEmpty():
+        large = texts.join(sizes, "cluster", "left_semi")
         for asking in ("one of each class", "all outside the main class"):
-            new = store(links.union(_across_blocks(rows.where("blocks > 1"), classes, asking)), "near-links")
+            new = store(links.union(_compare(block_pairs(large, classes, asking, block_bytes))), "near-links")
             discard(links, classes)
             links, classes = new, connected_components(new)
     out = sketches.select("doc_id", "node").join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
@@ -226,8 +229,13 @@ def near_copy_classes(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
     return result
 
 
-def _across_blocks(rows: DataFrame, classes: DataFrame, asking: str) -> DataFrame:
-    """Links between blocks of one cluster, asked for by the rows that ``asking`` names."""
+def block_pairs(rows: DataFrame, classes: DataFrame, asking: str, block_bytes: int) -> DataFrame:
+    """Deal out ``rows`` (cluster, node, text) so that those that ``asking`` names meet all others.
+
+    Blocks hold about ``block_bytes`` of texts that ask, or of texts that do not. A row
+    goes to each pair (left, right) of its block with another, or with itself, in
+    which the left one asks. Clusters where nothing asks are left out.
+    """
     rows = rows.join(classes, "node", "left").withColumn("class", F.coalesce("component", "node"))
     sizes = rows.groupBy("cluster", "class").agg(F.count("*").alias("n"), F.min("node").alias("one"))
     if asking == "one of each class":
@@ -235,11 +243,19 @@ def _across_blocks(rows: DataFrame, classes: DataFrame, asking: str) -> DataFram
     else:
         main = sizes.groupBy("cluster").agg(F.max(F.struct("n", "class")).alias("main")).select("cluster", F.col("main.class").alias("main"))
         who = rows.join(main, "cluster").where("class <> main").select("node")
-    asks = rows.join(who, "node", "left_semi").withColumn("at", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    asks = asks.withColumns({"block": F.col("at"), "asks": F.lit(True)})
-    rest = rows.join(who, "node", "left_anti").withColumn("asks", F.lit(False))
-    columns = ["cluster", "block", "node", "class", "asks", "text"]
-    return _compare(asks.select(*columns).union(rest.select(*columns)))
+    rows = rows.join(who.withColumn("asks", F.lit(True)), "node", "left").withColumn("asks", F.coalesce("asks", F.lit(False)))
+
+    def blocks(of: Column) -> Column:
+        return F.coalesce(F.ceil(F.sum(F.when(of, F.octet_length("text"))) / block_bytes), F.lit(0)).cast("int")
+
+    counts = rows.groupBy("cluster").agg(blocks(F.col("asks")).alias("asking"), blocks(~F.col("asks")).alias("others")).where("asking > 0")
+    placed = rows.join(F.broadcast(counts), "cluster").withColumn(
+        "block", F.expr("cast(if(asks, pmod(xxhash64(node), asking), asking + pmod(xxhash64(node), others)) as int)")
+    ).withColumn("other", F.explode(F.expr("sequence(0, if(asks, asking + others, asking) - 1)")))
+    return placed.select(
+        "cluster", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
+        "node", "class", F.expr("block <= other").alias("asks"), "text",
+    )
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:

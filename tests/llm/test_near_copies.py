@@ -31,6 +31,22 @@ def test_classes_of_copies(spark, rows, block_bytes):
     assert all(groups[i] == i for i in (1, 2, 3, 6, 20, 21, 130, None, *range(100, 130)))
 
 
+@pytest.mark.parametrize("asking", ["one of each class", "all outside the main class"])
+def test_tasks_hold_two_blocks_and_all_texts_meet(spark, prose, asking):
+    # Nodes 0 to 99 are one class, the other 200 stand alone.
+    texts = spark.createDataFrame([(1, i, " ".join(prose(i, 100))) for i in range(300)], "cluster long, node long, text string")
+    classes = spark.createDataFrame([(i, 0) for i in range(100)], "node long, component long")
+    total = texts.selectExpr("sum(octet_length(text))").first()[0]
+    pairs = near_copies.block_pairs(texts, classes, asking, total // 10).toPandas()
+    met = set()
+    for (left, right), rows in pairs.groupby(["left", "right"]):
+        assert rows["text"].str.len().sum() < 0.4 * total
+        assert rows["asks"].all() == (left == right)
+        others = rows["node"] if left == right else rows["node"][~rows["asks"]]
+        met |= {frozenset((a, b)) for a in rows["node"][rows["asks"]] for b in others}
+    assert all(frozenset((a, b)) in met for a in range(100, 300) for b in range(300) if a != b)
+
+
 def test_one_of_each_class_stays_with_its_columns(spark, rows):
     kept = near_copies.keep_one_of_each(spark.createDataFrame([*rows, rows[0]], SCHEMA))
     assert kept.columns == ["doc_id", "text", "node", "score"]
