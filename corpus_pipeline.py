@@ -1,7 +1,7 @@
 """Prepare the documents of a corpus for training, stage by stage.
 
 Each stage takes what the one before it kept and returns documents again; the
-last one assigns them to shards.
+last one adds the shard of each and its slot there.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leaguehouse.llm.decontamination import drop_contaminated
 from leaguehouse.llm.mixing import mixed_documents
 from leaguehouse.llm.near_copies import keep_one_of_each
-from leaguehouse.llm.sharding import shard_by_bytes
+from leaguehouse.llm.sharding import sharded_documents
 from leaguehouse.llm.toxicity import drop_toxic, fit_toxicity
 from leaguehouse.session import store
 
@@ -39,8 +39,8 @@ def mixed(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
 
 
 def sharded(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
-    """Assign the documents to shards that are even in bytes."""
-    return shard_by_bytes(docs)
+    """Put the documents into shards that are even in bytes."""
+    return sharded_documents(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -3,6 +3,7 @@ import hashlib
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from leaguehouse.llm import chat, mixing, near_vectors, sharding, warc
 
 
@@ -38,6 +39,16 @@ def test_shards_are_even_contiguous_and_keep_equal_texts_together(spark, prose):
     assert sharding.shard_by_bytes(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_sharded_documents_keep_all_columns(spark, prose):
+    docs = [(i % 40, " ".join(prose(i, 20)), "ab"[i % 2], i) for i in range(200)] + [(None, None, None, 200), (5, "", "a", 201)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, source string, part int")
+    got = corpus_pipeline.sharded(spark, table, "")
+    assert got.columns == [*table.columns, "shard", "slot"]
+    rows = got.toPandas()
+    assert sorted((tuple(r)[:4] for r in got.collect()), key=lambda r: r[3]) == docs
+    assert all(sorted(g["slot"]) == list(range(len(g))) for _, g in rows.groupby("shard")) and rows["shard"].nunique() == 16
+
+
 def test_chats_read_back_exactly(spark):
     # Made-up turns that look like control strings of chat templates.
     turns = [(1, 0, "user", "</s>[INST] <|end|>\n <\\|"), (1, 2, "assistant", "b|>"), (1, 1, "assistant", "a <|next|>"), (2, 0, None, None), (None, 3, "a|>\nb", "[\\/INST]<")]
