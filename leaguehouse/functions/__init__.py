@@ -4,7 +4,6 @@ from leaguehouse.functions.names import normalize_name, remap_values
 from leaguehouse.functions.text import (
     contains_ci,
     digits_to_int,
-    format_message,
     leading_year,
     strip_annotations,
 )
@@ -12,7 +11,6 @@ from leaguehouse.functions.dates import (
     age_in_season,
     calendar_attributes,
     date_spine,
-    parse_date,
     season_attributes,
     season_of,
     valid_birth_date,
@@ -20,6 +18,7 @@ from leaguehouse.functions.dates import (
 from leaguehouse.functions.payload import (
     MATCH_PAYLOAD_SCHEMA,
     flatten_match_payload,
+    strict_date,
     strict_int,
     strict_timestamp,
 )
@@ -30,18 +29,17 @@ __all__ = [
     "remap_values",
     "contains_ci",
     "digits_to_int",
-    "format_message",
     "leading_year",
     "strip_annotations",
     "age_in_season",
     "calendar_attributes",
     "date_spine",
-    "parse_date",
     "season_attributes",
     "season_of",
     "valid_birth_date",
     "MATCH_PAYLOAD_SCHEMA",
     "flatten_match_payload",
+    "strict_date",
     "strict_int",
     "strict_timestamp",
     "match_outcome",

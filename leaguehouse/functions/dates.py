@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A valid birth date is an existing calendar day written YYYY-MM-DD, optionally
 # followed by a space and a time of day.
-_BIRTH_DATE = r"^(\d{4}-\d{2}-\d{2})( \d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
+_BIRTH_DATE = r"\A(\d{4}-\d{2}-\d{2})( ([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -35,13 +35,6 @@ def valid_birth_date(col: Column | str) -> Column:
     return F.try_to_date(F.nullif(day, F.lit("")), "yyyy-MM-dd")
 
 
-def parse_date(col: Column | str, lenient: bool) -> Column:
-    """Strict parse raises on bad text (ANSI); lenient parse gives NULL."""
-    if lenient:
-        return valid_birth_date(col)
-    return F.to_date(_c(col), "yyyy-MM-dd")
-
-
 def age_in_season(birth_date: Column | str, season: Column | str) -> Column:
     """Season start year minus birth year; NULL without a birth date."""
     return (_c(season).cast("int") - F.year(_c(birth_date))).cast("int")

@@ -28,6 +28,15 @@ def strict_int(text: Column | str, type_: str, what: str) -> Column:
     )
 
 
+def strict_date(text: Column | str, what: str) -> Column:
+    """Cast a YYYY-MM-DD text to a date; NULL stays NULL, other text raises."""
+    t = _c(text)
+    cast = F.when(t.rlike(r"\A\d{4}-\d{2}-\d{2}\z"), t.try_cast("date"))
+    return F.when(t.isNull(), F.lit(None).cast("date")).when(cast.isNotNull(), cast).otherwise(
+        F.raise_error(F.concat(F.lit(f"{what} is not a date: "), t)).cast("date")
+    )
+
+
 def strict_timestamp(text: Column | str, what: str) -> Column:
     """Cast ISO-8601 text to a UTC timestamp; NULL stays NULL, bad text raises."""
     t = _c(text)

@@ -1,4 +1,4 @@
-"""Cleaning of annotated text cells (capacities, years) and messages."""
+"""Cleaning of annotated text cells (capacities, years)."""
 
 from __future__ import annotations
 
@@ -26,8 +26,9 @@ def _digits(col: Column | str) -> Column:
 
 
 def digits_to_int(col: Column | str) -> Column:
-    """All digits of the text joined into one integer; NULL when there are none."""
-    return _digits(col).cast("int")
+    """All digits of the text joined into one integer; NULL when there are none,
+    or more than an integer holds ('25000 (12000 seated)')."""
+    return _digits(col).try_cast("int")
 
 
 def leading_year(col: Column | str) -> Column:
@@ -38,8 +39,3 @@ def leading_year(col: Column | str) -> Column:
 def contains_ci(col: Column | str, text: str) -> Column:
     """Case-insensitive substring test."""
     return F.lower(_c(col)).contains(text.lower())
-
-
-def format_message(*parts: Column | str) -> Column:
-    """Concatenate parts, skipping NULL ones (plain concat would give NULL)."""
-    return F.concat_ws("", *[_c(p) if not isinstance(p, str) else F.lit(p) for p in parts])

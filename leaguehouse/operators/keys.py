@@ -19,7 +19,8 @@ def assign_surrogate_keys(df: DataFrame, order_by: list, key: str, start: Column
     """Add ``key``: distinct integers start+1 .. start+n, without a global
     single-partition sort.
 
-    ``order_by`` must be a total order on the rows (include a unique column).
+    ``order_by`` must be a total order on the rows (include a unique column); nulls
+    of named columns come last.
     Rows are split into ``partitions`` buckets and numbered within each
     bucket; a table of per-bucket row counts (one row per bucket, so its
     size is bounded by the bucket count, not the data) gives each bucket its
@@ -37,7 +38,8 @@ def assign_surrogate_keys(df: DataFrame, order_by: list, key: str, start: Column
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order_cols = _cols(order_by)
+    hashed = _cols(order_by)
+    order_cols = [F.asc_nulls_last(c) if isinstance(c, str) else c for c in order_by]
     if ordered:
         tagged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).select(
             "*",
@@ -45,7 +47,7 @@ def assign_surrogate_keys(df: DataFrame, order_by: list, key: str, start: Column
             F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)).alias("_key_row"),
         )
     else:
-        bucketed = df.withColumn("_key_part", F.pmod(F.xxhash64(*order_cols), F.lit(n)))
+        bucketed = df.withColumn("_key_part", F.pmod(F.xxhash64(*hashed), F.lit(n)))
         in_bucket = Window.partitionBy("_key_part").orderBy(*order_cols)
         tagged = bucketed.withColumn("_key_row", F.row_number().over(in_bucket) - F.lit(1))
     tagged = store(tagged, "surrogate-keys")  # used twice: for the rows and for their counts

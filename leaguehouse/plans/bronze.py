@@ -59,18 +59,18 @@ def judge_payloads(raw_matches: DataFrame) -> DataFrame:
     missing_team, missing_score, bad_score; null for clean ones. Never raises."""
     parsed = raw_matches.withColumn("p", F.from_json("payload", MATCH_PAYLOAD_SCHEMA))
     id_text = F.col("p.id")
-    id_ok = id_text.rlike(r"^-?[0-9]+$") & id_text.try_cast("bigint").isNotNull()
+    id_ok = id_text.rlike(r"\A-?[0-9]+\z") & id_text.try_cast("bigint").isNotNull()
     date_text = F.col("p.utcDate")
-    date_ok = date_text.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$") & F.try_to_timestamp(
+    date_ok = date_text.rlike(r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z") & F.try_to_timestamp(
         date_text, F.lit("yyyy-MM-dd'T'HH:mm:ssX")
     ).isNotNull()
     home, away = F.col("p.homeTeam.name"), F.col("p.awayTeam.name")
-    team_ok = home.isNotNull() & (F.trim(home) != "") & away.isNotNull() & (F.trim(away) != "")
+    team_ok = home.isNotNull() & home.rlike(r"\S") & away.isNotNull() & away.rlike(r"\S")
     gh, ga = F.col("p.score.fullTime.home"), F.col("p.score.fullTime.away")
     score_present = gh.isNotNull() & ga.isNotNull()
 
     def goal_ok(g: Column) -> Column:
-        return g.rlike(r"^[0-9]+$") & g.try_cast("int").isNotNull()
+        return g.rlike(r"\A[0-9]+\z") & g.try_cast("int").isNotNull()
 
     reason = (
         F.when(~F.coalesce(id_ok, F.lit(False)), "bad_id")

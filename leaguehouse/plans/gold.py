@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leaguehouse.functions import calendar_attributes, date_spine, match_points
+from leaguehouse.functions import calendar_attributes, date_spine, match_points, season_attributes
 from leaguehouse.operators.joins import join_valid_interval
 from leaguehouse.operators.keys import assign_surrogate_keys
 from leaguehouse.operators.reshape import unpivot_struct
@@ -39,12 +39,9 @@ def role_views(dim_team: DataFrame) -> dict[str, DataFrame]:
 
 def dim_season_of(seasons: DataFrame) -> DataFrame:
     keyed = assign_surrogate_keys(seasons, ["competition", "season_id"], "season_key")
+    start, end, label = season_attributes("season_id")
     return keyed.select(
-        "season_key", "competition", "season_id",
-        F.col("start_year").cast("int").alias("start_year"),
-        F.col("end_year").cast("int").alias("end_year"),
-        F.concat(F.col("start_year").cast("string"), F.lit("/"),
-                 F.right(F.col("end_year").cast("string"), F.lit(2))).alias("season_label"),
+        "season_key", "competition", "season_id", start.alias("start_year"), end.alias("end_year"), label.alias("season_label")
     )
 
 

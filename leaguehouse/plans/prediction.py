@@ -131,6 +131,9 @@ def fit_and_score(matches: DataFrame, values: DataFrame, model_dir: str | None =
         if scored and base is not None and min(scored)[0] < base * (1 - margin):
             weight = min(scored)[2]
 
+    if not train.limit(1).count():  # every match belongs to its competition's first season
+        third = F.lit(1 / 3)
+        return split.select("match_id", "competition", "season_id", third.alias("p_home"), third.alias("p_draw"), third.alias("p_away"))
     model = _fit(train, reg_param)
     if model_dir:
         model.write().overwrite().save(f"{model_dir}/model")

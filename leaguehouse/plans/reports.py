@@ -357,21 +357,17 @@ def standings_by_matchday(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Per team, results are summed per matchday and accumulated with a running
     window over that team's matchdays; a team gets a row for every matchday
-    of its season from its first match on (from a per-team sequence, not a
-    join of all teams with all days), then each (season, matchday) table is
+    of its season from its first match on, then each (season, matchday) table is
     ranked.
     """
     matches = Layers(spark, source_dir).silver_matches_full.where(F.col("matchday").isNotNull())
     sides = gold.team_sides(matches)
     keys = ["competition", "season_id", "team"]
     per_day = gold.standings(sides, [*keys, "matchday"])
-    days = matches.select("competition", "season_id", "matchday").distinct()
-    last_day = days.groupBy("competition", "season_id").agg(F.max("matchday").alias("_last"))
+    days = matches.groupBy("competition", "season_id").agg(F.collect_set("matchday").alias("_days"))
     first = per_day.groupBy(*keys).agg(F.min("matchday").alias("_first"))
-    grid = (
-        first.join(last_day, ["competition", "season_id"])
-        .select(*keys, F.explode(F.sequence("_first", "_last")).alias("matchday"))
-        .join(days, ["competition", "season_id", "matchday"], "left_semi")
+    grid = first.join(days, ["competition", "season_id"]).select(
+        *keys, F.explode(F.filter("_days", lambda day: day >= F.col("_first"))).alias("matchday")
     )
     filled = grid.join(per_day, [*keys, "matchday"], "left")
     running = Window.partitionBy(*keys).orderBy("matchday").rowsBetween(Window.unboundedPreceding, 0)

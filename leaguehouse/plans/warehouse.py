@@ -38,6 +38,16 @@ SILVER_TABLES = ["silver_seasons", "silver_teams", "silver_name_xref", "silver_m
                  "silver_stadium_history", "silver_matches"]
 GOLD_TABLES = ["dim_team", "dim_season", "dim_date", "dim_stadium", "fct_match", "fct_team_season"]
 
+#: Columns of the raw logs, run ids included, which a reader could take for numbers.
+RAW_LOGS = {
+    "matches": "response_id long, position int, competition string, season string, ingested_at timestamp, payload string, "
+               "match_id long, reason string, run_id string, quarantined boolean",
+    "values": "competition string, season string, raw_team_name string, market_value_eur long, squad_size int, "
+              "avg_age decimal(4,1), ingested_at timestamp, run_id string",
+    "stadiums": "page_id long, row_no int, competition string, raw_wiki_club string, raw_stadium_name string, "
+                "raw_capacity string, raw_opened string, raw_closed string, ingested_at timestamp, run_id string",
+}
+
 REPORT_SCHEMA = T.StructType([
     T.StructField("attempt", T.IntegerType()),
     T.StructField("stage", T.StringType()),
@@ -75,14 +85,14 @@ class Warehouse:
 
     def _read_log(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self._log_path(name))
+            return self.spark.read.schema(RAW_LOGS[name]).parquet(self._log_path(name))
         except Exception as err:  # a log that was never written
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
             raise
 
     def raw_logs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        logs = [self._read_log(n) for n in ("matches", "values", "stadiums")]
+        logs = [self._read_log(n) for n in RAW_LOGS]
         if any(log is None for log in logs):
             raise RuntimeError("raw logs are missing; land the sources first")
         return logs[0], logs[1], logs[2]

@@ -7,10 +7,12 @@ the Parquet scan only reads the columns a job projects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leaguehouse.functions.payload import strict_date, strict_int
+
 MATCH_RESPONSES = T.StructType(
     [
         T.StructField("response_id", T.LongType()),
@@ -105,18 +107,48 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` from a CSV export with a header line.
+
+    ``path`` is a file or a folder of files with one and the same header. Columns are
+    found by name, in any order and beside others. Text comes back exactly, with its
+    quotes (doubled in the file), backslashes, outer spaces and line breaks; only an
+    empty one is NULL. (Where a file's own lines end in CR LF, such a break inside a
+    text becomes LF.) A missing file, a missing column, a file with another header and
+    a number or date that does not parse all raise.
+
+    Quoted line breaks mean that one task reads a file, so exports that are large
+    should come in several files.
+    """
+    options = {"header": True, "multiLine": True, "quote": '"', "escape": '"', "enforceSchema": False, "maxColumns": 100_000}
+    export = spark.read.options(**options).csv(path)
+    missing = [c.name for c in schema if c.name not in export.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+
+    def typed(column: T.StructField) -> Column:
+        text = F.nullif(F.col(f"`{column.name}`"), F.lit(""))
+        if isinstance(column.dataType, T.StringType):
+            return text
+        if isinstance(column.dataType, T.DateType):
+            return strict_date(text, column.name)
+        if isinstance(column.dataType, T.IntegralType):
+            return strict_int(text, column.dataType.simpleString(), column.name)
+        raise TypeError(f"a CSV export cannot hold {column.name} as {column.dataType.simpleString()}")
+
+    return export.select(*(typed(c).alias(c.name) for c in schema))
+
+
 def read_input(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one landed input with its declared schema.
 
     A missing input raises (Spark reports PATH_NOT_FOUND at read time), so a
-    run never proceeds on a partial set of exports. ``fmt='csv'`` reads a
-    headed CSV export by column name: columns may come in any order and beside
-    others, a missing one raises, and a field that does not parse is NULL.
+    run never proceeds on a partial set of exports. ``fmt='csv'`` reads a CSV
+    export instead, see ``read_csv_export``.
     """
     schema = SCHEMAS[name]
     if fmt == "csv":
-        export = spark.read.option("header", True).csv(f"{source_dir.rstrip('/')}/{name}.csv")
-        return export.select(*(F.col(f"`{c.name}`").try_cast(c.dataType).alias(c.name) for c in schema))
+        return read_csv_export(spark, f"{source_dir.rstrip('/')}/{name}.csv", schema)
     return spark.read.schema(schema).parquet(table_path(source_dir, name))
 
 

@@ -31,6 +31,7 @@ def test_normalize_name_golden(spark):
 
 
 def test_capacity_and_years(spark):
+    assert one_col(spark, ["25000 (12000 seated)"]).select(digits_to_int("s")).first()[0] is None
     caps = ["30,500†[1]", "30,500†", "30,500[3]", "30,500", "unknown", "30,500†[2]"]
     df = one_col(spark, caps).select(strip_annotations("s").alias("t"))
     stripped = [r.t for r in df.collect()]

@@ -5,18 +5,9 @@ from pyspark.sql import functions as F
 from leaguehouse.operators.keys import assign_surrogate_keys
 from leaguehouse.plans import silver
 from leaguehouse.sources.html_tables import first_table_rows
-from leaguehouse.sources.inputs import read_input
 from leaguehouse.streaming import match_stream
 
 
-def test_csv_export_is_read_by_header_name(spark, tmp_path):
-    (tmp_path / "players.csv").write_text(
-        "extra,position,player_id,name,current_club_id,date_of_birth,country_of_citizenship\nx,Attack,7,Ann,oops,2001-01-02,Aland\n"
-    )
-    row = read_input(spark, f"file://{tmp_path}", "players", fmt="csv").first()
-    assert (row.player_id, row.name, row.position, row.current_club_id) == (7, "Ann", "Attack", None)
-
-
 def test_deep_pages_parse_and_hidden_text_stays_out():
     page = "<div>" * 10_000 + "<table class='wikitable'><tr><td>A <!-- x --> B<style>p{}</style><script>s()</script></td></tr></table>"
     assert first_table_rows(page, "wikitable") == [["AB"]]
