@@ -185,8 +185,12 @@ def conform_matches(raw_matches: DataFrame, teams: DataFrame | None, **more: Col
     """One conformed row per match from its newest version: dropped when that
     version has no home score or a team that does not resolve. ``more`` names
     further columns computed from the kept version's ``payload``."""
-    newest = newest_match_versions(raw_matches, *(c.alias(name) for name, c in more.items())).where(F.col("home_goals").isNotNull())
-    resolved = _resolve(newest, teams, "home_name", "home_team")
+    return conform_versions(newest_match_versions(raw_matches, *(c.alias(name) for name, c in more.items())), teams, *more)
+
+
+def conform_versions(newest: DataFrame, teams: DataFrame | None, *more: str) -> DataFrame:
+    """Conformed rows of ``newest_match_versions``, with the columns ``more`` kept."""
+    resolved = _resolve(newest.where(F.col("home_goals").isNotNull()), teams, "home_name", "home_team")
     resolved = _resolve(resolved, teams, "away_name", "away_team")
     return resolved.select(
         "competition",

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from leaguehouse.operators.quality import GateFailed, run_gate
 from leaguehouse.plans import bronze, gates, gold, silver
+from leaguehouse.plans.match_store import conform_runs
 from leaguehouse.session import configure, work_dir
 from leaguehouse.sources.inputs import Inputs
 from leaguehouse.sources.tables import new_version, publish, published_version
@@ -302,32 +303,9 @@ def resume_after_failed_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------ replaying extraction runs
 
 
-def replay_runs(spark: SparkSession, raw_matches: DataFrame, responses: DataFrame, state_root: str) -> DataFrame:
-    """Conformed matches after processing extraction runs one at a time, in
-    order of their first fetch. Each step applies the silver match rules to
-    the log of runs 1..k and upserts into the stored state (goals, result and
-    slug only for stored matches), which is written and read back before the
-    next step. The loop is over runs, a short list; each step is a
-    distributed job."""
-    order = responses.groupBy("run_id").agg(F.min("fetched_at").alias("_first")).orderBy("_first", "run_id")
-    runs = [r["run_id"] for r in order.select("run_id").collect()]
-    state: DataFrame | None = None
-    for k in range(len(runs)):
-        log_k = raw_matches.where(F.col("run_id").isin(runs[: k + 1]))
-        step = silver.build_matches(state, log_k, None)
-        path = f"{state_root}/step-{k:04d}"
-        step.write.mode("overwrite").parquet(path)
-        state = spark.read.parquet(path)
-    if state is None:
-        return spark.createDataFrame([], "competition string, match_id bigint")
-    return state.select(*silver.SILVER_MATCH_COLUMNS)
-
-
 def replay_match_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Matches after replaying the extraction runs one by one."""
-    configure(spark)
-    responses = Inputs(spark, source_dir).match_responses
-    return replay_runs(spark, bronze.raw_match_log(responses), responses, work_dir(spark, "replay"))
+    """Matches after conforming the extraction runs one by one."""
+    return conform_runs(spark, source_dir).matches()
 
 
 def replay_drift(spark: SparkSession, source_dir: str) -> DataFrame:
