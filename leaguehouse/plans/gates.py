@@ -64,18 +64,18 @@ def silver_rules(teams: DataFrame, matches: DataFrame, seasons: DataFrame, histo
     return q.union_violations([
         q._violations(
             teams.limit(1).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 0),
-            "QS1", _null(), _null(), F.col("n"), F.lit("teams table is empty"),
+            "QS1", _null(), _null(), F.col("n"), F.lit("no team was conformed"),
         ),
         q._violations(
             matches.groupBy("match_id").agg(F.count(F.lit(1)).alias("_n"), F.min("competition").alias("_comp"))
             .where(F.col("_n") > 1),
             "QS2", F.col("_comp"), F.col("match_id"), F.col("_n"),
-            F.concat(F.lit("match_id duplicate: "), F.col("match_id").cast("string")),
+            F.concat(F.lit("more than one row is stored for match "), F.col("match_id").cast("string")),
         ),
         q.check_rows(resolved, "QS3", F.col("_hk").isNull() | F.col("_ak").isNull(), F.col("competition"),
                      F.col("match_id"), "a side of the match resolves to no team"),
         q.check_rows(matches, "QS4", F.col("home_team") == F.col("away_team"), F.col("competition"),
-                     F.col("match_id"), "team plays itself"),
+                     F.col("match_id"), "both sides are one team in match"),
         q._violations(
             counts.where(incomplete), "QS5", F.col("competition"), F.col("season_id"), n,
             F.concat(F.lit("a full season was expected, matches found in "), F.col("season_id"), F.lit(": "), n.cast("string")),
@@ -117,39 +117,39 @@ def gold_rules(dim_team: DataFrame, dim_season: DataFrame, dim_date: DataFrame,
         q.check_not_empty(dim_team, "QG1", "dim_team"),
         q.check_not_empty(dim_season, "QG2", "dim_season"),
         q.check_not_empty(dim_date, "QG3", "dim_date"),
-        q.check_unique(dim_team, "QG4", ["team_id"], None, F.col("team_id"), "team_id repeats"),
+        q.check_unique(dim_team, "QG4", ["team_id"], None, F.col("team_id"), "several dimension rows share team id"),
         q.check_unique(dim_season, "QG5", ["competition", "season_id"], F.col("competition"),
-                       F.col("season_id"), "season repeats"),
+                       F.col("season_id"), "several dimension rows describe season"),
         q._violations(
             fct_match.groupBy("match_id").agg(F.count(F.lit(1)).alias("_n"), F.min("competition").alias("_comp"))
             .where(F.col("_n") > 1),
             "QG6", F.col("_comp"), F.col("match_id"), F.col("_n"),
-            F.concat(F.lit("match_id repeats in fct_match: "), F.col("match_id").cast("string")),
+            F.concat(F.lit("the fact has more than one row for match "), F.col("match_id").cast("string")),
         ),
         q.check_group(fct_team_season, "QG7", ["competition", "season_id"], [F.count(F.lit(1)).alias("_n")],
                       F.col("_n") != teams_per_season, F.col("competition"), F.col("season_id"), F.col("_n"),
-                      "season does not have the expected number of teams"),
+                      "the table is too long or too short in season"),
         q._violations(
             ts.where((F.col("start_year") < F.col("_latest_start")) & (F.col("matches_played") != per_team)),
             "QG8", F.col("competition"), F.concat(F.col("team"), F.lit(" ("), F.col("season_id"), F.lit(")")),
             F.col("matches_played"),
-            F.concat(F.lit("team "), F.col("team"), F.lit(" ("), F.col("season_id"), F.lit(") played "),
-                     F.col("matches_played").cast("string"), F.lit(" matches")),
+            F.concat(F.lit("a finished season leaves matches open or counts some twice: "), F.col("team"), F.lit(", "), F.col("season_id"),
+                     F.lit(": "), F.col("matches_played").cast("string")),
         ),
         q.check_group(fct_team_season, "QG9", ["competition", "season_id"],
                       [F.min("league_position").alias("_lo"), F.max("league_position").alias("_hi")],
                       (F.col("_lo") != 1) | (F.col("_hi") > teams_per_season), F.col("competition"),
-                      F.col("season_id"), F.lit(1), "invalid positions in season"),
+                      F.col("season_id"), F.lit(1), "places do not run from first to last in season"),
         q.check_references(match_ref, home_dim, "QG10", [("competition", "competition"), ("home_team", "home_team")],
-                           F.col("competition"), F.col("match_id"), "missing home team"),
+                           F.col("competition"), F.col("match_id"), "the team dimension lacks the home side of match"),
         q.check_references(match_ref, away_dim, "QG11", [("competition", "competition"), ("away_team", "away_team")],
-                           F.col("competition"), F.col("match_id"), "missing away team"),
+                           F.col("competition"), F.col("match_id"), "the team dimension lacks the away side of match"),
         q.check_references(match_ref, dim_season, "QG12", [("competition", "competition"), ("season_id", "season_id")],
-                           F.col("competition"), F.col("match_id"), "missing season"),
+                           F.col("competition"), F.col("match_id"), "the season dimension lacks the season of match"),
         q.check_references(match_ref, dim_date, "QG13", [("date_key", "date_key")],
-                           F.col("competition"), F.col("match_id"), "missing date"),
+                           F.col("competition"), F.col("match_id"), "the calendar lacks the day of match"),
         q.check_unique(dim_stadium, "QG14", ["competition", "canonical_name"], F.col("competition"),
-                       F.col("canonical_name"), "multiple current stadiums", where=F.col("is_current")),
+                       F.col("canonical_name"), "more than one ground is current for team", where=F.col("is_current")),
     ])
 
 
