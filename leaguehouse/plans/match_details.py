@@ -83,3 +83,38 @@ def referee_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     layers = Layers(spark, source_dir)
     matches = silver.conform_matches(layers.raw_matches, None, referees=F.from_json("payload", _REFEREES)["referees"])
     return referee_records(matches, layers.inputs.match_reports)
+
+
+_TEAM_IDS = "struct<homeTeam:struct<id:string>, awayTeam:struct<id:string>>"
+_CARDS = {"yellow": "YELLOW", "second_yellow": "YELLOW_RED", "red": "RED"}
+
+
+def discipline_of(matches: DataFrame, reports: DataFrame) -> DataFrame:
+    """Cards shown to each team per competition season.
+
+    ``matches`` also has home_id and away_id, the teams' ids in the feed, by which bookings
+    name them. Only a match's newest report counts; where it recorded no cards, or there is
+    none, the match is left out of card_known and the sums.
+    """
+    newest = reports.groupBy("match_id").agg(F.max_by("bookings", F.struct("fetched_at", "report_id")).alias("bookings"))
+    sides = matches.select("match_id", "competition", "season_id", F.explode(F.array(*(
+        F.struct(F.col(f"{side}_team").alias("team"), F.col(f"{side}_id").alias("team_id")) for side in ("home", "away")
+    ))).alias("side")).select("match_id", "competition", "season_id", "side.*").join(newest, "match_id", "left")
+
+    def shown(card: str) -> Column:
+        return F.sum(F.size(F.filter("bookings", lambda b: (b["team_id"] == F.col("team_id")) & (b["card"] == card))))
+
+    counted = sides.groupBy("competition", "season_id", "team").agg(
+        F.count_distinct(F.when(F.col("bookings").isNotNull(), F.col("match_id"))).alias("card_known"),
+        *(F.coalesce(shown(card), F.lit(0)).alias(name) for name, card in _CARDS.items()),
+    )
+    total = F.col("yellow") + F.col("second_yellow") + F.col("red")
+    return counted.withColumn("cards_per_match", F.try_divide(total, F.col("card_known")))
+
+
+def team_discipline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cards shown to each team per competition season, from the newest match reports."""
+    layers = Layers(spark, source_dir)
+    ids = F.from_json("payload", _TEAM_IDS)
+    matches = silver.conform_matches(layers.raw_matches, None, home_id=ids["homeTeam"]["id"].try_cast("bigint"), away_id=ids["awayTeam"]["id"].try_cast("bigint"))
+    return discipline_of(matches, layers.inputs.match_reports)
