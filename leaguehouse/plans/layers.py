@@ -116,17 +116,10 @@ class Layers:
 
     @cached_property
     def fct_match(self) -> DataFrame:
-        """The match fact on natural keys (tenures straight from silver)."""
+        """The match fact on natural keys; the warehouse run adds the surrogate ones."""
         history = self.silver_stadium_history
         return self._keep(gold.fct_match_of(self.silver_matches, history).select(*gold.FCT_MATCH_COLUMNS))
 
-    @cached_property
-    def fct_match_keyed(self) -> DataFrame:
-        """The match fact keyed by the dimensions' surrogate keys (the stored
-        fact of the warehouse run also gets its own kickoff-ordered key)."""
-        fct = gold.fct_match_of(self.silver_matches, self.dim_stadium)
-        return self._keep(gold.key_fct_match(fct, self.dim_team, self.dim_season, with_match_key=False))
-
     @cached_property
     def fct_team_season(self) -> DataFrame:
         return self._keep(gold.fct_team_season_of(self.silver_matches, self.silver_market_values))
\ No newline at end of file

@@ -66,8 +66,8 @@ def dim_stadium(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fct_match(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Match fact, keyed by the dimensions' surrogate keys, shown on natural keys."""
-    return Layers(spark, source_dir).fct_match_keyed.select(*gold.FCT_MATCH_COLUMNS)
+    """Match fact on natural keys: date, teams, stadium, goals, result and points."""
+    return Layers(spark, source_dir).fct_match
 
 
 def fct_team_season(spark: SparkSession, source_dir: str) -> DataFrame:
