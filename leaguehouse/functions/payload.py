@@ -46,6 +46,14 @@ def strict_timestamp(text: Column | str, what: str) -> Column:
     )
 
 
+def readable_payload(payload: Column | str) -> Column:
+    """Whether ``flatten_match_payload`` can type the payload without raising."""
+    p = F.from_json(_c(payload), MATCH_PAYLOAD_SCHEMA)
+    goals = p["score"]["fullTime"]
+    typed = [(p["id"], "bigint"), (p["utcDate"], "timestamp"), (goals["home"], "int"), (goals["away"], "int")]
+    return F.forall(F.array(*(text.isNull() | text.try_cast(kind).isNotNull() for text, kind in typed)), lambda fits: fits)
+
+
 def flatten_match_payload(payload: Column | str) -> list[Column]:
     """Typed columns of a match payload: match_id, kickoff, home/away name and
     code, home/away full-time goals. A missing key or JSON null gives NULL;

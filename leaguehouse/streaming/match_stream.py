@@ -12,27 +12,39 @@ committed micro-batch: nothing is lost or applied twice.
   seasons whose matches changed, from the stored newest versions, so a
   corrected score withdraws its earlier contribution.
 
-Stored tables are written per micro-batch into ``v=<batch id>`` folders; a
-replayed batch overwrites its own folder, so a retry is idempotent, and
-readers take the highest version.
+Stored tables are split into ``BUCKETS`` buckets by key. A micro-batch writes the
+buckets it touches, whole, into its ``v=<batch id>`` folder; a replayed batch
+overwrites its own folder, so a retry is idempotent, and readers take the highest
+version of each bucket. What a batch costs thus follows from what it changes.
+
+A payload whose id, date or score cannot be read takes no part in the scores; it
+stays in the match log and does not stop the stream.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leaguehouse.functions import flatten_match_payload
+from leaguehouse.functions.payload import readable_payload
 from leaguehouse.functions.names import normalize_name
 from leaguehouse.operators.merge import upsert
 from leaguehouse.plans import gold
 from leaguehouse.session import configure, work_dir
 from leaguehouse.sources.inputs import MATCH_RESPONSES, table_path
 from leaguehouse.sources.match_feed import ingest_json_records
+from leaguehouse.sources.tables import scan_table
 
 LATEST_COLUMNS = ["match_id", "competition", "season", "utc_date", "home_name", "away_name",
                   "home_goals", "away_goals", "last_fetched_at", "versions"]
+BUCKETS = 32
+
+LATEST = ("match_id long, competition string, season string, utc_date timestamp, home_name string, away_name string, "
+          "home_goals int, away_goals int, last_fetched_at timestamp, versions long")
+STANDINGS = ("competition string, season string, team string, played int, wins int, draws int, losses int, goals_for int, "
+             "goals_against int, goal_difference int, points int, position int")
 
 
 def read_responses(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -61,7 +73,7 @@ def latest_versions(responses: DataFrame) -> DataFrame:
     """Streaming aggregate: newest version per match id by (fetched_at,
     response_id, position), whatever the arrival order, plus the number of
     versions seen."""
-    flat = ingest_json_records(responses, "matches").select(
+    flat = ingest_json_records(responses, "matches").where(readable_payload("payload")).select(
         "response_id", "position", "competition", "season", "ingested_at", *flatten_match_payload("payload")
     ).where(F.col("match_id").isNotNull())
     newest = F.max(F.struct(
@@ -82,24 +94,27 @@ def latest_versions(responses: DataFrame) -> DataFrame:
     )
 
 
-def read_versioned(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """Highest stored version of a per-batch versioned table (below ``before``)."""
-    try:
-        all_versions = spark.read.parquet(table)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+def _bucket(*keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+
+
+def read_buckets(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """The stored rows with their bucket, each bucket in its highest version (below ``before``)."""
+    stored = scan_table(spark, table, f"{schema}, v long, bucket int")
     if before is not None:
-        all_versions = all_versions.where(F.col("v") < before)
-    top = all_versions.agg(F.max("v")).collect()[0][0]
-    if top is None:
-        return None
-    return all_versions.where(F.col("v") == top).drop("v")
+        stored = stored.where(F.col("v") < before)
+    newest = stored.groupBy("bucket").agg(F.max("v").alias("v"))
+    return stored.join(F.broadcast(newest), ["bucket", "v"]).drop("v")  # one row per bucket
+
+
+def read_stored(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The table as the last finished micro-batch left it."""
+    rows = read_buckets(spark, table, schema)
+    return rows.where(F.col("competition").isNotNull()).drop("bucket")
 
 
-def _write_version(df: DataFrame, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{table}/v={batch_id}")
+def _write_buckets(rows: DataFrame, table: str, batch_id: int) -> None:
+    rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/v={batch_id}")
 
 
 def start_latest_scores(responses: DataFrame, table: str, checkpoint: str, league_table: str | None = None,
@@ -109,21 +124,19 @@ def start_latest_scores(responses: DataFrame, table: str, checkpoint: str, leagu
     spark = responses.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = read_versioned(spark, table, before=batch_id)
-        state = upsert(prev, batch.select(*LATEST_COLUMNS), ["match_id"], LATEST_COLUMNS[1:])
-        _write_version(state, table, batch_id)
-        if league_table is None:
-            return
-        stored = spark.read.parquet(f"{table}/v={batch_id}")
-        touched = batch.select("competition", "season")
-        if prev is not None:  # a match may have left another season or competition
-            touched = touched.union(prev.join(batch.select("match_id"), "match_id", "left_semi").select("competition", "season"))
-        touched = touched.distinct()
-        fresh = standings_from_latest(stored.join(touched, ["competition", "season"], "left_semi"))
-        prev_table = read_versioned(spark, league_table, before=batch_id)
-        kept = None if prev_table is None else prev_table.join(touched, ["competition", "season"], "left_anti")
-        table_next = fresh if kept is None else kept.unionByName(fresh)
-        _write_version(table_next, league_table, batch_id)
+        batch = batch.select(*LATEST_COLUMNS).withColumn("bucket", _bucket("match_id")).persist()
+        stored = read_buckets(spark, table, LATEST, before=batch_id)
+        before = stored.join(batch.select("bucket").distinct(), "bucket", "left_semi")
+        _write_buckets(upsert(before, batch, ["match_id", "bucket"], LATEST_COLUMNS[1:]), table, batch_id)
+        if league_table is not None:
+            # A match may have left another season or competition.
+            seasons = batch.select("competition", "season").union(before.join(batch.select("match_id"), "match_id", "left_semi").select("competition", "season"))
+            buckets = seasons.select(_bucket("competition", "season").alias("bucket")).distinct()
+            now = read_buckets(spark, table, LATEST, before=batch_id + 1).withColumn("bucket", _bucket("competition", "season"))
+            fresh = standings_from_latest(now.join(buckets, "bucket", "left_semi")).withColumn("bucket", _bucket("competition", "season"))
+            # A row without a competition keeps the bucket in this version even if no season is left in it.
+            _write_buckets(fresh.unionByName(buckets, allowMissingColumns=True), league_table, batch_id)
+        batch.unpersist()
 
     agg = latest_versions(responses)
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
@@ -171,7 +184,7 @@ def stream_latest_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     base = work_dir(spark, "stream-latest")
     _run(start_latest_scores(_responses_of(spark, source_dir),
                              f"{base}/latest", f"{base}/checkpoint"))
-    return read_versioned(spark, f"{base}/latest").select(*LATEST_COLUMNS)
+    return read_stored(spark, f"{base}/latest", LATEST)
 
 
 def stream_league_table(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -180,4 +193,4 @@ def stream_league_table(spark: SparkSession, source_dir: str) -> DataFrame:
     base = work_dir(spark, "stream-table")
     _run(start_latest_scores(_responses_of(spark, source_dir),
                              f"{base}/latest", f"{base}/checkpoint", league_table=f"{base}/table"))
-    return read_versioned(spark, f"{base}/table")
+    return read_stored(spark, f"{base}/table", STANDINGS)
