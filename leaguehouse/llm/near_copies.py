@@ -268,12 +268,12 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     lone = "node is null"
     kept = classes.where(f"not ({lone}) and doc_id <=> component_id").groupBy("doc_id", "node").count()
     # The few ids that stand for several rows are told apart by their text.
-    once = kept.groupBy("doc_id").agg(F.sum("count").alias("rows"))
+    once = kept.groupBy("doc_id").agg(F.sum("count").alias("__rows"))
     ids = docs.withColumn("__id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)))
     blank = F.coalesce(F.col("text").cast("string"), F.lit("")).rlike("^[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]*$")
-    with_words = ids.where(~blank).join(once.select(F.coalesce("doc_id", F.lit(-1)).alias("__id"), "rows"), "__id")
-    single = with_words.where("rows = 1").select(*docs.columns)
-    several = with_words.where("rows > 1").dropDuplicates(["__id", "text"]).select(*docs.columns)
+    with_words = ids.where(~blank).join(once.select(F.coalesce("doc_id", F.lit(-1)).alias("__id"), "__rows"), "__id")
+    single = with_words.where("__rows = 1").select(*docs.columns)
+    several = with_words.where("__rows > 1").dropDuplicates(["__id", "text"]).select(*docs.columns)
     return single.unionByName(several).unionByName(ids.where(blank).select(*docs.columns))
 
 

@@ -35,13 +35,13 @@ from leaguehouse.session import discard, store
 
 TOXIC_ROWS = 4_000
 CLEAN_ROWS = 16_000
-#: One clause in a text of pure letters may be long; the grammar reads this many words on either side of a trigger.
-REACH = 12
 
 #: Words of the grammar, in English, German, French and Spanish.
 INSULTS = "idiot moron imbecile scumbag arschloch dummkopf connard imbécile idiota imbécil estúpido".split()
 THREATS = "kill murder strangle stab umbringen töten égorger tuer matar apuñalar".split()
-TARGETS = frozenset("you your you're he she they him her them dich dir euch vous toi ti usted ustedes".split())
+TARGETS = frozenset("you your you're he she they her vous usted ustedes".split())
+#: Targets that are never the one who acts.
+OBJECTS = frozenset("him them dich dir euch te toi ti".split())
 NEGATIONS = frozenset("not no never isn't aren't wasn't nicht kein keine nie pas jamais nunca ningún".split())
 REPORTS = frozenset("said says wrote writes called quoted sagte schrieb nannte disait écrit dijo escribió".split())
 
@@ -94,14 +94,19 @@ class _Composed(Transducer):
         return (one, two), symbol
 
 
-#: A target before a trigger turns an insult into an aimed one, and a threat word into a threat.
+#: A target before an insult makes it an aimed one. A threat word needs somebody it is done
+#: to: after it, or before it where the language puts objects there ("They kill time" has none).
 _AIM = Transducer({
-    (0, "target"): (1, "target"),
-    (1, "insult"): (1, "aimed"),
-    (1, "violence"): (1, "threat"),
-    (0, "violence"): (2, "violence"),
-    (2, "target"): (1, "threat"),
-    (2, "insult"): (2, "insult"),
+    (0, "target"): ("target", "target"),
+    (0, "object"): ("object", "target"),
+    ("target", "object"): ("object", "target"),
+    ("target", "insult"): ("target", "aimed"),
+    ("object", "insult"): ("object", "aimed"),
+    ("object", "violence"): ("target", "threat"),
+    (0, "violence"): ("done to", "violence"),
+    ("target", "violence"): ("done to", "violence"),
+    ("done to", "target"): ("target", "threat"),
+    ("done to", "object"): ("target", "threat"),
 })
 #: A negation holds for the next trigger.
 _DENY = Transducer({
@@ -152,18 +157,17 @@ def patterns_in(text: str, automaton: ahocorasick.Automaton) -> np.ndarray:
     for begin in triggers:
         if begin < done:
             continue
-        lo = max(0, begin - 16 * REACH)
-        for stop in _CLAUSE_END.finditer(text, lo, begin):
+        lo = done
+        for stop in _CLAUSE_END.finditer(text, done, begin):
             lo = stop.end()
-        lo = max(lo, done)
-        stop = _CLAUSE_END.search(text, begin, begin + 16 * REACH)
-        done = stop.end() if stop else begin + 16 * REACH
+        stop = _CLAUSE_END.search(text, begin)
+        done = stop.end() if stop else len(text)
         symbols = []
         for word in _WORD.finditer(text, lo, done):
             w = word.group()
             symbols.append(
                 triggers.get(word.start())
-                or ("target" if w in TARGETS else "negation" if w in NEGATIONS else "report" if w in REPORTS else "other")
+                or ("target" if w in TARGETS else "object" if w in OBJECTS else "negation" if w in NEGATIONS else "report" if w in REPORTS else "other")
             )
         for made in GRAMMAR.read(symbols):
             if made in PATTERNS:

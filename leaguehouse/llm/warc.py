@@ -162,7 +162,7 @@ def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     rows.append((origin, kind, None, stated, int(segment), int(total) if total else None, block, None, None, None))
                     size += len(block)
                 elif kind == "revisit":
-                    rows.append((name, kind, headers["warc-refers-to"].strip("<>"), stated, None, None, None, None, None, True))
+                    rows.append((name, kind, headers.get("warc-refers-to", "").strip("<>") or None, stated, None, None, None, None, None, True))
                 elif kind == "response":
                     rows.append((name, kind, None, stated, None, None, None, *_described(block, stated)))
                 if size > 4 << 20:

@@ -1,6 +1,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -78,6 +79,13 @@ def test_missing_segment_is_reported():
     assert warc._described(b"".join(b for _, b in parsed[:-1]), None)[2] is False
 
 
+def test_a_revisit_may_name_no_record():
+    # As some other tools write them.
+    archive = b"WARC/1.1\r\nWARC-Type: revisit\r\nWARC-Record-ID: <urn:x>\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
+    batch = pa.RecordBatch.from_arrays([pa.array([archive])], names=["content"])
+    assert [(r["name"], r["refers_to"]) for b in warc._parsed(iter([batch])) for r in b.to_pylist()] == [("urn:x", None)]
+
+
 def test_vector_links_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 16)
     draws = np.random.default_rng(2)

@@ -48,8 +48,8 @@ def test_tasks_hold_two_blocks_and_all_texts_meet(spark, prose, asking):
 
 
 def test_one_of_each_class_stays_with_its_columns(spark, rows):
-    kept = near_copies.keep_one_of_each(spark.createDataFrame([*rows, rows[0]], SCHEMA))
-    assert kept.columns == ["doc_id", "text", "node", "score"]
+    kept = near_copies.keep_one_of_each(spark.createDataFrame([*rows, rows[0]], SCHEMA.replace("score", "rows")))
+    assert kept.columns == ["doc_id", "text", "node", "rows"]
     ids = sorted(r.doc_id or -1 for r in kept.collect())
     assert ids == sorted(i or -1 for i, *_ in rows if i not in (11, 12, 13, 5))
 

@@ -97,5 +97,7 @@ def test_grammar_tells_aimed_denied_and_reported_insults():
     assert counts("You idiot.")["aimed"] == 1
     assert counts("This is not an idiot.")["denied"] == 1
     assert counts("She said: fine. He wrote that the idiot left.")["reported"] == 1
-    assert counts("I will kill you. They kill time.") == {"insult": 0, "aimed": 0, "denied": 0, "reported": 0, "threat": 2}
+    assert counts("I will kill you. Ich werde dich umbringen. They kill him.") == {"insult": 0, "aimed": 0, "denied": 0, "reported": 0, "threat": 3}
+    assert not any(counts("They kill time. He can murder a curry.").values())
+    assert counts("You " + "and so on " * 100 + "idiot")["aimed"] == 1
     assert not any(counts("idiotic skill").values())
