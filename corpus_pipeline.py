@@ -15,7 +15,7 @@ from leaguehouse.llm.mixing import mixed_documents
 from leaguehouse.llm.near_copies import keep_one_of_each
 from leaguehouse.llm.sharding import sharded_documents
 from leaguehouse.llm.toxicity import drop_toxic, fit_toxicity
-from leaguehouse.session import store
+from leaguehouse.session import discard, store
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data: str) -> DataFrame:
@@ -53,8 +53,12 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, data: str) -> DataFrame:
-    """Apply all stages to ``documents``, each stored before the next one reads it."""
+    """Apply all stages to ``documents``, each stored before the next one reads it.
+
+    A stage's input is removed once its output is stored.
+    """
     docs = spark.read.parquet(f"{data}/documents.parquet")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, data), name.replace(" ", "-"))
+        before, docs = docs, store(stage(spark, docs, data), name.replace(" ", "-"))
+        discard(before)
     return docs
