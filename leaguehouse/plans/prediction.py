@@ -73,15 +73,28 @@ def _shares(train: DataFrame) -> DataFrame:
                                               for r in LABELS])
 
 
+def _with_shares(matches: DataFrame, train: DataFrame) -> DataFrame:
+    """Attach the result shares of each match's competition; one without training
+    matches gets those of all of them."""
+    overall = train.agg(*((F.count_if(F.col("result") == r) / F.count("*")).alias(f"share_{r}") for r in LABELS)).first()
+    return matches.join(_shares(train), "competition", "left").na.fill(overall.asDict())
+
+
 def _fit(data: DataFrame, reg_param: float) -> LogisticRegressionModel:
     lr = LogisticRegression(family="multinomial", regParam=reg_param, elasticNetParam=0.0, maxIter=25,
                             tol=1e-6, standardization=True)
     return lr.fit(data)
 
 
+def _probabilities() -> list[Column]:
+    """The model's probability of each result; 0 for one it never saw."""
+    p = vector_to_array("probability")
+    return [F.coalesce(F.get(p, F.lit(i)), F.lit(0.0)) for i in range(len(LABELS))]
+
+
 def _blend(scored: DataFrame, weight: float) -> DataFrame:
     """(1 - weight) * model probability + weight * competition base rate."""
-    p = vector_to_array("probability")
+    p = _probabilities()
     w = F.lit(float(weight))
     return scored.withColumns({
         "p_home": (1 - w) * p[0] + w * F.col("share_H"),
@@ -92,7 +105,7 @@ def _blend(scored: DataFrame, weight: float) -> DataFrame:
 
 def _log_loss(weight: float) -> Column:
     """Mean log loss of the blend with ``weight`` over scored rows."""
-    p = vector_to_array("probability")
+    p = _probabilities()
     w = F.lit(float(weight))
     picked = F.when(F.col("result") == "H", (1 - w) * p[0] + w * F.col("share_H")) \
         .when(F.col("result") == "D", (1 - w) * p[1] + w * F.col("share_D")) \
@@ -122,8 +135,7 @@ def fit_and_score(matches: DataFrame, values: DataFrame, model_dir: str | None =
     weight = 1.0
     if fit_part.limit(1).count():
         early = _fit(fit_part, reg_param)
-        valid = early.transform(train.where(F.col("is_validation"))).join(_shares(fit_part), "competition", "left") \
-            .na.fill({"share_H": 1 / 3, "share_D": 1 / 3, "share_A": 1 / 3})
+        valid = _with_shares(early.transform(train.where(F.col("is_validation"))), fit_part)
         losses = valid.agg(*[_log_loss(w).alias(f"w{i}") for i, w in enumerate(weights)]).collect()[0]
         base = losses[f"w{len(weights) - 1}"]
         scored = [(losses[f"w{i}"], -w, w) for i, w in enumerate(weights) if losses[f"w{i}"] is not None]
@@ -139,8 +151,7 @@ def fit_and_score(matches: DataFrame, values: DataFrame, model_dir: str | None =
         model.write().overwrite().save(f"{model_dir}/model")
         split.where("is_training").select("competition", "season_id").distinct().withColumn(
             "blend_weight", F.lit(weight)).write.mode("overwrite").parquet(f"{model_dir}/training_seasons")
-    target = model.transform(assembled.where(~F.col("is_training"))).join(_shares(train), "competition", "left") \
-        .na.fill({"share_H": 1 / 3, "share_D": 1 / 3, "share_A": 1 / 3})
+    target = _with_shares(model.transform(assembled.where(~F.col("is_training"))), train)
     return _blend(target, weight).select("match_id", "competition", "season_id", "p_home", "p_draw", "p_away")
 
 
