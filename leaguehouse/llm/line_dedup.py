@@ -1,213 +1,87 @@
-"""Remove lines that repeat an earlier line, up to small changes.
+"""Remove lines that repeat an earlier line, up to small changes, with DataFrame operations only.
 
 Two lines match if the Jaccard similarity of their five-word shingles is at least
 0.8; a line of fewer words has one shingle, all its words. This is an exact
-set-similarity join. The shingles of a line are ordered from rare to frequent, by
-the rarest word in each and counts over the whole corpus. Matching lines then share
-one among the first n - ceil(0.8 n) + 1 of each, their sizes are close, and what
-follows the shared one has to be long enough for the overlap they need. Lines that
-pass are compared whole.
-
-Shingles are made in Arrow batches, and only the first ones of each line are stored
-and shuffled; the rest are made again for the lines to compare. Joins and counts are
-DataFrame operations.
-
-The counts are kept in ``COUNTERS`` counters by hash. A wrong count moves a shingle
-in the order, the same way in every line, and costs time but no match. Short codes
-of the shingles only order them and find candidates; whether lines are equal or
-similar is decided by 64-bit hashes.
-
-Lines come in the order of doc_id, row and line number; a line goes if any earlier
-line matches it. Lines without words stay. A null text has no lines. Repeated rows
-repeat their lines, so only the first keeps them.
+set-similarity join. The shingles of a line are ordered from rare to frequent by
+counts over the whole corpus. Matching lines then share one among the first
+n - ceil(0.8 n) + 1 of each, their sizes are close, and what follows the shared one
+has to be long enough for the overlap they need. Lines that pass are compared whole.
+
+Only the first shingles of each line are stored and shuffled; the rest are made
+again for the lines to compare. A shingle is a number of ``HASH_BITS`` bits of its
+hash below the level of its count. The counts are kept in ``COUNTERS`` counters by
+hash: a shingle that shares its counter with a frequent one moves to the end of the
+order, the same way in every line, which costs time but no match.
+
+Words are runs of digits, letters and non-ASCII characters and compare without
+case. Lines come in the order of doc_id, row and line number; a line goes if any
+earlier line matches it. Lines without words stay. A null text has no lines.
+Repeated rows repeat their lines, so only the first keeps them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leaguehouse.llm.words import mix, pieces, shingles_of, words_of
 from leaguehouse.session import discard, store
 
 SIMILARITY = 0.8
 SHINGLE_WORDS = 5
-COUNTERS = 4096
-#: Candidate pairs that one task compares at a time.
-BLOCK_PAIRS = 500_000
-_CODE_BITS = 31
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(COUNTERS, np.int64)
-    for whole in batches:
-        for batch in pieces(whole, "text"):
-            at = words_of(batch.column("text")).hashes & np.uint64(COUNTERS - 1)
-            total += np.bincount(at.astype(np.int64), minlength=COUNTERS)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(COUNTERS)), pa.array(total)], names=["at", "words"])
-
-
-def _frequencies(text: DataFrame) -> np.ndarray:
-    """Each counter's power of two, 0 to 31, over all words of the corpus."""
-    out = np.zeros(COUNTERS, np.int64)
-    for row in text.select("text").mapInArrow(_count_words, "at long, words long").groupBy("at").agg(F.sum("words").alias("words")).collect():
-        out[row["at"]] = min(31, row["words"].bit_length())
-    return out
-
-
-def line_codes(lines: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Short codes and hashes of the distinct shingles of each line, rare ones first, and the line bounds."""
-    words = words_of(lines)
-    hashes, bounds = shingles_of(words, SHINGLE_WORDS)
-    line = np.repeat(np.arange(len(lines)), np.diff(bounds))
-    at, last = np.arange(len(hashes)) - bounds[line] + words.first[line], words.first[line + 1] - 1
-    count = rarity[(words.hashes & np.uint64(COUNTERS - 1)).astype(np.int64)]
-    rarest = np.full(len(hashes), 31)
-    for k in range(SHINGLE_WORDS):
-        rarest = np.minimum(rarest, count[np.minimum(at + k, last)])
-    code = (rarest << 26) | (hashes >> np.uint64(38)).astype(np.int64)
-    keys = (line << _CODE_BITS) | code
-    order = np.argsort(keys, kind="stable")
-    if ((keys[order[1:]] == keys[order[:-1]]) & (hashes[order[1:]] != hashes[order[:-1]])).any():
-        order = np.lexsort((hashes, keys))  # shingles with the same code need the same order in every line
-    keys, hashes = keys[order], hashes[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = (keys[1:] != keys[:-1]) | (hashes[1:] != hashes[:-1])
-    keys, hashes = keys[new], hashes[new]
-    return keys & ((1 << _CODE_BITS) - 1), hashes, np.searchsorted(keys >> _CODE_BITS, np.arange(len(lines) + 1))
-
-
-def _set_hashes(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One hash for each set of shingles; 0 for an empty one."""
-    out = np.zeros(len(bounds) - 1, np.uint64)
-    filled = np.flatnonzero(np.diff(bounds))
-    if len(filled):
-        out[filled] = mix(np.add.reduceat(mix(hashes), bounds[filled])) | np.uint64(1)
-    return out.view(np.int64)
-
-
-def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values, kind))
-
-
-def _line_heads(rarity: np.ndarray):
-    """Give each line its number of shingles and the first ones, those that a match has to share."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in pieces(whole, "text"):
-                text = batch.column("text").cast(pa.large_string())
-                split = pc.split_pattern(pc.fill_null(text, ""), "\n")
-                parent = pc.list_parent_indices(split).to_numpy()
-                number = np.arange(len(parent)) - np.searchsorted(parent, parent)
-                codes, hashes, bounds = line_codes(split.flatten(), rarity)
-                sizes, sets = np.diff(bounds), _set_hashes(hashes, bounds)
-                first = np.where(sizes > 0, sizes - np.ceil(sizes * SIMILARITY - 1e-9).astype(np.int64) + 1, 0)
-                place = np.arange(len(codes)) - np.repeat(bounds[:-1], sizes)
-                about = [batch.column(c).take(pa.array(parent)) for c in ("row", "doc_id", "text_key")]
-                null = text.is_null().to_numpy(zero_copy_only=False)[parent]
-                yield pa.RecordBatch.from_arrays([
-                    *about, pa.array(number, pa.int32(), mask=null), pa.array(sets, mask=sets == 0), pa.array(sizes, pa.int32()),
-                    _lists(codes[place < np.repeat(first, sizes)], first, pa.int32()),
-                ], names=["row", "doc_id", "text_key", "line", "set", "n", "heads"])
+COUNTERS = 1 << 16
+HASH_BITS = 59
+_LEVELS = 16
+_OUTSIDE = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-    return run
 
+def _words(text: Column) -> Column:
+    """A hash of each word; hashing every word once is faster than hashing five for each shingle."""
+    return F.transform(F.array_remove(F.split(text, _OUTSIDE), ""), lambda word: F.xxhash64(word))
 
-def _whole_lines(rarity: np.ndarray):
-    """All shingles of the lines that ``lines`` names."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in pieces(whole, "text"):
-                split = pc.split_pattern(batch.column("text").cast(pa.large_string()), "\n")
-                asked = batch.column("lines")
-                starts = split.offsets.to_numpy()[pc.list_parent_indices(asked).to_numpy()]
-                _, hashes, bounds = line_codes(split.values.take(pa.array(starts + asked.flatten().to_numpy())), rarity)
-                yield pa.RecordBatch.from_arrays([pa.array(_set_hashes(hashes, bounds)), _lists(hashes.view(np.int64), np.diff(bounds), pa.int64())], names=["set", "tokens"])
+def _shingle(i: Column) -> Column:
+    """Hash of the words from place ``i`` on; places behind the last word add nothing."""
+    return F.xxhash64(*(F.get("words", i + k) for k in range(SHINGLE_WORDS)))
 
-    return run
 
+def _counter(shingle: Column) -> Column:
+    return shingle.bitwiseAND(COUNTERS - 1).cast("int")
 
-def _linked(pairs: pa.Table, known: pa.Table) -> np.ndarray:
-    """Whether each pair (node, b) is similar enough, by the shingles in ``known``."""
-    nodes, chosen = np.unique(known["node"].to_numpy(), return_index=True)
-    lists = known["tokens"].combine_chunks().take(pa.array(chosen))
-    bounds = lists.offsets.to_numpy().astype(np.int64)
-    sizes = np.diff(bounds)
-    _, number = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    keys = np.sort((np.repeat(np.arange(len(nodes)), sizes) << 32) | number)
-    numbers = keys & ((1 << 32) - 1)
-    a, b = (np.searchsorted(nodes, pairs[c].to_numpy()) for c in ("node", "b"))
-    common, ends, lo = np.zeros(len(a), np.int64), np.cumsum(sizes[a]), 0
-    while lo < len(a):
-        done = ends[lo] - sizes[a[lo]]
-        hi = max(lo + 1, int(np.searchsorted(ends, done + (1 << 21), side="right")))
-        mine = sizes[a[lo:hi]]
-        starts = ends[lo:hi] - mine - done
-        at = np.arange(ends[hi - 1] - done) + np.repeat(bounds[a[lo:hi]] - starts, mine)
-        wanted = (np.repeat(b[lo:hi], mine) << 32) | numbers[at]
-        found = keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] == wanted
-        common[lo:hi] = np.add.reduceat(found.astype(np.int64), starts)
-        lo = hi
-    return common >= SIMILARITY * (sizes[a] + sizes[b] - common) - 1e-9
 
+def _levels(lines: DataFrame) -> Column:
+    """An array with the level of each counter: how often its count doubles the mean, at most 15."""
+    # The outer form keeps Spark from making the words once more to leave out lines without any.
+    places = lines.select("words", F.posexplode_outer("words").alias("i", "word")).where(F.col("i") <= F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)))
+    counts = {r["at"]: r["count"] for r in places.groupBy(_counter(_shingle(F.col("i"))).alias("at")).count().collect()}
+    mean = sum(counts.values()) // COUNTERS + 1
+    # One text that Spark turns into an array when it plans the query, not thousands of literals.
+    return F.split(F.lit(",".join(str(min(_LEVELS - 1, (counts.get(at, 0) // mean).bit_length())) for at in range(COUNTERS))), ",").cast("array<long>")
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Read blocks, in each the shingles of its lines and then its pairs; yield the links."""
 
-    def links(rows: pa.Table) -> pa.RecordBatch:
-        is_pair = pc.is_valid(rows["b"])
-        pairs = rows.filter(is_pair)
-        if len(pairs):
-            pairs = pairs.filter(pa.array(_linked(pairs, rows.filter(pc.invert(is_pair)))))
-        return pa.RecordBatch.from_arrays([pairs[c].combine_chunks() for c in ("node", "b")], names=["a", "b"])
+def _tokens(lines: DataFrame, levels: Column) -> DataFrame:
+    """Replace ``words`` by ``tokens``, the distinct shingles as sorted numbers, and their hash ``set``; null without words."""
 
-    kept, n = [], 0
-    for batch in batches:
-        kept.append(batch)
-        n += batch.num_rows
-        if n < 200_000:
-            continue
-        rows = pa.Table.from_batches(kept)
-        lead, part = rows["leader"].to_numpy(), rows["part"].to_numpy()
-        starts = np.flatnonzero((lead[1:] != lead[:-1]) | (part[1:] != part[:-1])) + 1
-        if len(starts):  # the last block may go on
-            yield links(rows.slice(0, starts[-1]))
-            kept = rows.slice(starts[-1]).to_batches()
-            n = len(rows) - int(starts[-1])
-    if kept:
-        yield links(pa.Table.from_batches(kept))
+    def token(shingle: Column) -> Column:
+        return F.shiftleft(F.get(levels, _counter(shingle)), HASH_BITS).bitwiseOR(F.shiftrightunsigned(shingle, 64 - HASH_BITS))
 
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0)))
+    tokens = F.when(F.size("words") > 0, F.sort_array(F.transform(F.array_distinct(F.transform(starts, _shingle)), token)))
+    return lines.withColumn("tokens", tokens).drop("words").withColumn("set", F.when(F.col("tokens").isNotNull(), F.xxhash64("tokens")))
 
-def _verified(pairs: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose shingles (set, tokens) are similar enough.
 
-    Variants of a line have nearly the same partners. Pairs are therefore compared
-    where the smallest partner of their first line, or that one's own, leads. The
-    shingles of a line go there once, not once for each pair. Blocks with many pairs
-    are split.
-    """
-    least = store(pairs.groupBy(F.col("b").alias("a")).agg(F.min("a").alias("leader")), "least-partners")
-    above = least.select(F.col("a").alias("leader"), F.col("leader").alias("above"))
-    lead = least.join(above, "leader", "left").select("a", F.coalesce("above", "leader").alias("leader"))
-    led = store(pairs.join(lead, "a", "left").select("a", "b", F.coalesce("leader", "a").alias("leader")), "led-pairs")
-    large = led.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_PAIRS).cast("int").alias("parts")).where("parts > 1")
-    blocks = led.join(large, "leader", "left").select(
-        "leader", F.pmod(F.xxhash64("b"), F.coalesce("parts", F.lit(1))).cast("int").alias("part"), "a", "b"
-    )
-    members = blocks.select("leader", "part", F.explode(F.array("a", "b")).alias("set")).distinct().join(tokens, "set")
-    rows = members.select("leader", "part", F.col("set").alias("node"), F.lit(None).cast("long").alias("b"), "tokens").union(
-        blocks.select("leader", "part", "a", "b", F.lit(None).cast("array<long>"))
-    )
-    links = store(rows.repartition("leader", "part").sortWithinPartitions("leader", "part", "b").mapInArrow(_compare, "a long, b long"), "line-links")
-    discard(least, led)
-    return links
+def _candidates(lines: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different sets whose first shingles, sizes and places allow a match."""
+    heads = lines.where("set is not null").select("set", "n", F.posexplode("heads").alias("at", "token")).repartition("token").distinct()
+    shared = heads.groupBy("token").agg(F.min("set").alias("least"), F.max("set").alias("most")).where("least < most").select("token")
+    heads = store(heads.join(shared, "token"), "line-heads")
+    a, b = heads.alias("a"), heads.alias("b")
+    need = f"ceil((a.n + b.n) * {SIMILARITY / (1 + SIMILARITY)} - 1e-9)"
+    pairs = store(a.join(b, F.expr(
+        f"a.token = b.token and a.set < b.set and a.n >= {SIMILARITY} * b.n - 1e-9 and b.n >= {SIMILARITY} * a.n - 1e-9 "
+        f"and least(a.at, b.at) + least(a.n - a.at, b.n - b.at) >= {need}"
+    )).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct(), "line-pairs")
+    discard(heads)
+    return pairs
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -218,43 +92,45 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     smallest doc_id with a line like one of this text's, its own included.
     """
     docs = docs.select("row", F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")).withColumn("text_key", F.xxhash64("text"))
-    rarity = _frequencies(docs)
-    lines = store(docs.select("row", "doc_id", "text_key", "text").mapInArrow(
-        _line_heads(rarity), f"row {docs.schema['row'].dataType.simpleString()}, doc_id long, text_key long, line int, set long, n int, heads array<int>"
+    split = docs.select("row", "doc_id", "text_key", F.posexplode_outer(F.split(F.lower("text"), "\n")).alias("line", "text"))
+    split = split.withColumn("words", _words(F.col("text"))).drop("text")
+    levels = _levels(split)
+    n = F.size("tokens")
+    lines = store(_tokens(split, levels).select(
+        "row", "doc_id", "text_key", "line", "set", n.alias("n"), F.slice("tokens", 1, (n - F.ceil(n * SIMILARITY - 1e-9) + 1).cast("int")).alias("heads")
     ), "lines")
-    place = F.struct("doc_id", "row", "line")
-    sets = store(lines.where("set is not null").groupBy("set").agg(
-        F.min(F.struct("doc_id", "row", "line", "text_key")).alias("first"), F.first("n").alias("n"), F.first("heads").alias("heads")
-    ), "line-sets")
-    firsts = sets.select("set", F.struct("first.doc_id", "first.row", "first.line").alias("first"))
-
-    heads = sets.select("set", "n", F.posexplode("heads").alias("at", "token"))
-    a, b = heads.alias("a"), heads.alias("b")
-    need = f"ceil((a.n + b.n) * {SIMILARITY / (1 + SIMILARITY)} - 1e-9)"
-    pairs = store(a.join(b, F.expr(
-        f"a.token = b.token and a.set < b.set and a.n >= {SIMILARITY} * b.n - 1e-9 and b.n >= {SIMILARITY} * a.n - 1e-9 "
-        f"and least(a.at, b.at) + least(a.n - a.at, b.n - b.at) >= {need}"
-    )).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct(), "line-pairs")
+    pairs = _candidates(lines)
 
+    place = F.struct("doc_id", "row", "line")
+    firsts = store(lines.where("set is not null").groupBy("set").agg(F.min(F.struct("doc_id", "row", "line", "text_key")).alias("first")), "line-sets")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     # Texts are found by doc_id and content, which stay the same however often they are read.
-    where = sets.join(asked, "set").groupBy(F.coalesce("first.doc_id", F.lit(-1)).alias("id"), "first.text_key").agg(F.collect_set("first.line").alias("lines"))
-    texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("id"), "text_key", "text").join(where, ["id", "text_key"]).dropDuplicates(["id", "text_key"]).select("text", "lines")
-    tokens = store(texts.mapInArrow(_whole_lines(rarity), "set long, tokens array<long>"), "line-tokens")
-    found = _verified(pairs, tokens)
-    discard(pairs, tokens)
+    # Stored, the list has a known size: Spark broadcasts a short one and leaves the texts where they are.
+    where = store(firsts.join(asked, "set").groupBy(F.coalesce("first.doc_id", F.lit(-1)).alias("id"), "first.text_key").agg(
+        F.collect_set("first.line").alias("lines")
+    ), "lines-to-compare")
+    texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("id"), "text_key", "text").join(where, ["id", "text_key"])
+    chosen = texts.select(F.explode("lines").alias("line"), F.split(F.lower("text"), "\n").alias("all")).select(_words(F.get("all", "line")).alias("words"))
+    tokens = store(_tokens(chosen, levels).dropDuplicates(["set"]), "line-tokens")
+
+    first = pairs.join(tokens.select(F.col("set").alias("a"), F.col("tokens").alias("x")), "a")
+    both = first.join(tokens.select(F.col("set").alias("b"), F.col("tokens").alias("y")), "b")
+    common = F.size(F.array_intersect("x", "y"))
+    found = store(both.where(common >= SIMILARITY * (F.size("x") + F.size("y") - common) - 1e-9).select("a", "b"), "line-links")
+    discard(pairs, where, tokens)
     links = found.union(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = links.join(firsts.select(F.col("set").alias("b"), "first"), "b").groupBy(F.col("a").alias("set")).agg(
+    firsts_of = firsts.select("set", F.struct("first.doc_id", "first.row", "first.line").alias("first"))
+    linked = links.join(firsts_of.select(F.col("set").alias("b"), "first"), "b").groupBy(F.col("a").alias("set")).agg(
         F.min("first").alias("other"), F.count("*").alias("links")
     )
-    firsts_all = firsts.join(linked, "set", "left").select("set", F.least("first", "other").alias("first"), F.coalesce("links", F.lit(0)).alias("links"))
+    firsts_all = firsts_of.join(linked, "set", "left").select("set", F.least("first", "other").alias("first"), F.coalesce("links", F.lit(0)).alias("links"))
     judged = lines.select("row", "doc_id", "line", "set").join(firsts_all, "set", "left").withColumn("again", F.col("first") < place)
     out = store(judged.groupBy("row").agg(
         F.min("doc_id").alias("doc_id"), F.count("line").alias("n_lines"), F.count(F.when(F.col("again"), 1)).alias("n_removed"),
         F.sort_array(F.collect_list(F.when(F.col("again"), F.col("line")))).alias("removed"), F.coalesce(F.sum("links"), F.lit(0)).alias("n_links"),
         F.min("first.doc_id").alias("like"),
     ).withColumn("component_id", F.least("like", "doc_id")).drop("like"), "repeated-lines")
-    discard(lines, sets, found)
+    discard(lines, firsts, found)
     return out
 
 
