@@ -31,9 +31,24 @@ SHINGLE_WORDS = 5
 COUNTERS = 1 << 16
 HASH_BITS = 59
 _LEVELS = 16
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _OUTSIDE = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``store`` that removes the shuffle files behind the table as soon as it is written.
+
+    Else they would stay on the executors' disks beside those of the next steps.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(_CLEANUP)
+    conf.set(_CLEANUP, "true")
+    try:
+        return store(df, purpose)
+    finally:
+        conf.set(_CLEANUP, before)
+
+
 def _words(text: Column) -> Column:
     """A hash of each word; hashing every word once is faster than hashing five for each shingle."""
     return F.transform(F.array_remove(F.split(text, _OUTSIDE), ""), lambda word: F.xxhash64(word))
@@ -73,10 +88,10 @@ def _candidates(lines: DataFrame) -> DataFrame:
     """Pairs (a, b) of different sets whose first shingles, sizes and places allow a match."""
     heads = lines.where("set is not null").select("set", "n", F.posexplode("heads").alias("at", "token")).repartition("token").distinct()
     shared = heads.groupBy("token").agg(F.min("set").alias("least"), F.max("set").alias("most")).where("least < most").select("token")
-    heads = store(heads.join(shared, "token"), "line-heads")
+    heads = _stored(heads.join(shared, "token"), "line-heads")
     a, b = heads.alias("a"), heads.alias("b")
     need = f"ceil((a.n + b.n) * {SIMILARITY / (1 + SIMILARITY)} - 1e-9)"
-    pairs = store(a.join(b, F.expr(
+    pairs = _stored(a.join(b, F.expr(
         f"a.token = b.token and a.set < b.set and a.n >= {SIMILARITY} * b.n - 1e-9 and b.n >= {SIMILARITY} * a.n - 1e-9 "
         f"and least(a.at, b.at) + least(a.n - a.at, b.n - b.at) >= {need}"
     )).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct(), "line-pairs")
@@ -96,27 +111,27 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     split = split.withColumn("words", _words(F.col("text"))).drop("text")
     levels = _levels(split)
     n = F.size("tokens")
-    lines = store(_tokens(split, levels).select(
+    lines = _stored(_tokens(split, levels).select(
         "row", "doc_id", "text_key", "line", "set", n.alias("n"), F.slice("tokens", 1, (n - F.ceil(n * SIMILARITY - 1e-9) + 1).cast("int")).alias("heads")
     ), "lines")
     pairs = _candidates(lines)
 
     place = F.struct("doc_id", "row", "line")
-    firsts = store(lines.where("set is not null").groupBy("set").agg(F.min(F.struct("doc_id", "row", "line", "text_key")).alias("first")), "line-sets")
+    firsts = _stored(lines.where("set is not null").groupBy("set").agg(F.min(F.struct("doc_id", "row", "line", "text_key")).alias("first")), "line-sets")
     asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     # Texts are found by doc_id and content, which stay the same however often they are read.
     # Stored, the list has a known size: Spark broadcasts a short one and leaves the texts where they are.
-    where = store(firsts.join(asked, "set").groupBy(F.coalesce("first.doc_id", F.lit(-1)).alias("id"), "first.text_key").agg(
+    where = _stored(firsts.join(asked, "set").groupBy(F.coalesce("first.doc_id", F.lit(-1)).alias("id"), "first.text_key").agg(
         F.collect_set("first.line").alias("lines")
     ), "lines-to-compare")
     texts = docs.select(F.coalesce("doc_id", F.lit(-1)).alias("id"), "text_key", "text").join(where, ["id", "text_key"])
     chosen = texts.select(F.explode("lines").alias("line"), F.split(F.lower("text"), "\n").alias("all")).select(_words(F.get("all", "line")).alias("words"))
-    tokens = store(_tokens(chosen, levels).dropDuplicates(["set"]), "line-tokens")
+    tokens = _stored(_tokens(chosen, levels).dropDuplicates(["set"]), "line-tokens")
 
     first = pairs.join(tokens.select(F.col("set").alias("a"), F.col("tokens").alias("x")), "a")
     both = first.join(tokens.select(F.col("set").alias("b"), F.col("tokens").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y"))
-    found = store(both.where(common >= SIMILARITY * (F.size("x") + F.size("y") - common) - 1e-9).select("a", "b"), "line-links")
+    found = _stored(both.where(common >= SIMILARITY * (F.size("x") + F.size("y") - common) - 1e-9).select("a", "b"), "line-links")
     discard(pairs, where, tokens)
     links = found.union(found.select(F.col("b").alias("a"), F.col("a").alias("b")))
     firsts_of = firsts.select("set", F.struct("first.doc_id", "first.row", "first.line").alias("first"))
@@ -125,7 +140,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     firsts_all = firsts_of.join(linked, "set", "left").select("set", F.least("first", "other").alias("first"), F.coalesce("links", F.lit(0)).alias("links"))
     judged = lines.select("row", "doc_id", "line", "set").join(firsts_all, "set", "left").withColumn("again", F.col("first") < place)
-    out = store(judged.groupBy("row").agg(
+    out = _stored(judged.groupBy("row").agg(
         F.min("doc_id").alias("doc_id"), F.count("line").alias("n_lines"), F.count(F.when(F.col("again"), 1)).alias("n_removed"),
         F.sort_array(F.collect_list(F.when(F.col("again"), F.col("line")))).alias("removed"), F.coalesce(F.sum("links"), F.lit(0)).alias("n_links"),
         F.min("first.doc_id").alias("like"),
@@ -136,7 +151,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (doc_id, text, more) without lines that repeat earlier ones."""
-    numbered = store(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    numbered = _stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
     found = repeated_lines(numbered.withColumn("row", F.col("__row"))).where("n_removed > 0").select(F.col("row").alias("__row"), F.col("removed").alias("__removed"))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("__removed", i)), "\n")
     text = F.when(F.col("__removed").isNull(), F.col("text")).otherwise(kept)
