@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguehouse.plans.layers import Layers
-from leaguehouse.session import work_dir
+from leaguehouse.session import discard, store, work_dir
 
 LABELS = ["H", "D", "A"]
 
@@ -124,9 +124,12 @@ def fit_and_score(matches: DataFrame, values: DataFrame, model_dir: str | None =
     model gets weight only when it beats the base rates there by ``margin``
     (relative), so it is trusted only as far as it helps out of sample.
     """
-    split = _split(matches)
+    matches = store(matches, "matches-to-split")
     label = F.when(F.col("result") == "H", 0.0).when(F.col("result") == "D", 1.0).otherwise(2.0)
-    feats, cols = match_features(split, values)
+    feats, cols = match_features(_split(matches), values)
+    # Every fit and every look at its result reads the features again.
+    feats = store(feats, "match-features")
+    discard(matches)
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(feats.withColumn("label", label))
     known = F.col("result").isin(LABELS)
     train = assembled.where(F.col("is_training") & known)
@@ -145,11 +148,11 @@ def fit_and_score(matches: DataFrame, values: DataFrame, model_dir: str | None =
 
     if not train.limit(1).count():  # every match belongs to its competition's first season
         third = F.lit(1 / 3)
-        return split.select("match_id", "competition", "season_id", third.alias("p_home"), third.alias("p_draw"), third.alias("p_away"))
+        return feats.select("match_id", "competition", "season_id", third.alias("p_home"), third.alias("p_draw"), third.alias("p_away"))
     model = _fit(train, reg_param)
     if model_dir:
         model.write().overwrite().save(f"{model_dir}/model")
-        split.where("is_training").select("competition", "season_id").distinct().withColumn(
+        feats.where("is_training").select("competition", "season_id").distinct().withColumn(
             "blend_weight", F.lit(weight)).write.mode("overwrite").parquet(f"{model_dir}/training_seasons")
     target = _with_shares(model.transform(assembled.where(~F.col("is_training"))), train)
     return _blend(target, weight).select("match_id", "competition", "season_id", "p_home", "p_draw", "p_away")

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from leaguehouse.plans.prediction import fit_and_score
 
@@ -20,3 +21,15 @@ def test_a_new_competition_gets_the_shares_of_the_others(spark):
 def test_first_seasons_alone_give_equal_shares(spark):
     found = fit_and_score(matches(spark, ("N", [2022])), spark.createDataFrame([], VALUES)).collect()
     assert [(r.p_home, r.p_draw, r.p_away) for r in found] == [(1 / 3, 1 / 3, 1 / 3)] * 4
+
+
+def test_the_matches_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(result):
+        seen.add(1)
+        return result
+
+    found = matches(spark, ("L", [2020, 2021, 2022])).withColumn("result", F.udf(count, "string").asNondeterministic()("result"))
+    assert len(fit_and_score(found, spark.createDataFrame([], VALUES)).collect()) == 4
+    assert seen.value == 12
