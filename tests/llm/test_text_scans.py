@@ -101,3 +101,8 @@ def test_grammar_tells_aimed_denied_and_reported_insults():
     assert not any(counts("They kill time. He can murder a curry.").values())
     assert counts("You " + "and so on " * 100 + "idiot")["aimed"] == 1
     assert not any(counts("idiotic skill").values())
+
+
+def test_lines_that_share_too_few_first_shingles_are_not_compared(spark):
+    lines = spark.createDataFrame([(1, 10, [1, 2, 3]), (2, 10, [1, 5, 6]), (3, 10, [1, 2, 4])], "set long, n int, heads array<long>")
+    assert [tuple(pair) for pair in line_dedup._candidates(lines).collect()] == [(1, 3)]
