@@ -5,6 +5,7 @@ newest payload version seen, so what an earlier run landed need not be read agai
 
 Layout under the store's folder:
 
+    log/              the raw match log, where ``conform_runs`` landed it
     changes/<id>/     the matches that one run touched, as they are since
     _runs/            one row per conformed run, appended when its changes are complete
 
@@ -38,6 +39,7 @@ _STATE = (
     "competition string, season_id string, match_date timestamp, home_team string, away_team string, "
     "home_goals int, away_goals int, result string, match_slug string"
 )
+_LOG = "response_id long, position int, run_id string, competition string, season string, ingested_at timestamp, payload string"
 _RUNS = (
     "run_id string, run_no int, payloads long, matches long, inserted long, updated long, stored long, folder string, is_full boolean"
 )
@@ -51,6 +53,10 @@ class MatchStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def log(self) -> DataFrame:
+        """The raw match log of all runs that ``conform_runs`` has landed beside the matches."""
+        return scan_table(self.spark, f"{self.root}/log", _LOG)
+
     def runs(self) -> DataFrame:
         """The conformed runs in order, each with what it changed."""
         return scan_table(self.spark, f"{self.root}/_runs", _RUNS)
@@ -125,10 +131,9 @@ def conform_runs(spark: SparkSession, source_dir: str) -> MatchStore:
     configure(spark)
     responses = Inputs(spark, source_dir).match_responses
     root = work_dir(spark, "match-store")
-    log = bronze.raw_match_log(responses)
-    log.write.partitionBy("run_id").parquet(f"{root}/log")
-    landed = scan_table(spark, f"{root}/log", log.schema)
+    bronze.raw_match_log(responses).write.partitionBy("run_id").parquet(f"{root}/log")
     matches = MatchStore(spark, root)
+    landed = matches.log()
     order = responses.groupBy("run_id").agg(F.min("fetched_at").alias("first")).orderBy("first", "run_id")
     for run in order.collect():
         matches.conform(run["run_id"], landed.where(F.col("run_id") == run["run_id"]))

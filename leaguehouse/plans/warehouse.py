@@ -312,8 +312,11 @@ def replay_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Matches whose replayed row differs from a single rebuild over all runs."""
     from leaguehouse.plans.layers import Layers
 
-    replay = replay_match_runs(spark, source_dir)
-    rebuild = Layers(spark, source_dir).silver_matches
+    matches = conform_runs(spark, source_dir)
+    replay = matches.matches()
+    layers = Layers(spark, source_dir)
+    layers.raw_matches = matches.log()  # the same rows, without parsing every response again
+    rebuild = layers.silver_matches
     cols = [c for c in silver.SILVER_MATCH_COLUMNS if c != "match_id"]
     r = replay.select("match_id", *[F.col(c).alias(f"r_{c}") for c in cols], F.lit(True).alias("_r"))
     b = rebuild.select("match_id", *[F.col(c).alias(f"b_{c}") for c in cols], F.lit(True).alias("_b"))

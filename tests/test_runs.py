@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from leaguehouse.plans import match_store, silver
+from leaguehouse.plans import match_store, silver, warehouse
 from leaguehouse.plans.feed_changes import LoadSummaries, field_changes
 from leaguehouse.plans.match_store import MatchStore, restatements
 
@@ -131,3 +131,7 @@ def test_distinct_counts_merge_from_summaries(spark, tmp_path):
             row = found[f"run{n}", competition]
             assert row.payloads == len(own)
             assert (row.run_matches, row.total_matches, row.total_teams) == tuple(pytest.approx(len(x), rel=0.05) for x in (set(own), matches, teams))
+
+
+def test_drift_is_found_from_the_landed_log_alone(spark, sf001):
+    assert not [f for f in warehouse.replay_drift(spark, sf001).inputFiles() if "match_responses" in f]
