@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leaguehouse.plans import bronze, gold, silver
-from leaguehouse.session import configure, ensure_checkpoint_dir, materialize
+from leaguehouse.session import configure, ensure_checkpoint_dir, store
 from leaguehouse.sources.inputs import Inputs
 
 # Run id stamped on the values log when it is rebuilt from the exports.
@@ -26,10 +26,10 @@ EXPORT_RUN_ID = "exports"
 class Layers:
     """Lazy layers of one source folder.
 
-    With ``materialize=True`` every table is checkpointed to the session's
+    With ``materialize=True`` every table is written as Parquet to the session's
     shared checkpoint folder on first use, which cuts its lineage: jobs that
-    read many tables at once (quality gates, audits) then scan stored rows
-    instead of replanning every upstream step per rule.
+    read many tables at once (quality gates, audits) then scan the columns
+    that a rule needs instead of replanning every upstream step per rule.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, seasons: list[int] | None = None,
@@ -44,7 +44,7 @@ class Layers:
             ensure_checkpoint_dir(spark)
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        return materialize(df) if self.materialize else df
+        return store(df, "layer") if self.materialize else df
 
     # raw logs
     @cached_property
@@ -66,7 +66,7 @@ class Layers:
     # conformed layer
     @cached_property
     def names(self) -> DataFrame:
-        return silver.team_name_sources(self.raw_matches, self.raw_values, self.raw_stadiums)
+        return self._keep(silver.team_name_sources(self.raw_matches, self.raw_values, self.raw_stadiums))
 
     @cached_property
     def silver_seasons(self) -> DataFrame:

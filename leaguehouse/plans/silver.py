@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from leaguehouse.functions import (
     digits_to_int,
-    flatten_match_payload,
     leading_year,
     match_outcome,
     match_slug,
 )
 from leaguehouse.functions.names import normalize_name
+from leaguehouse.functions.payload import match_fields, parse_payloads, strict_int
 from leaguehouse.operators.joins import close_superseded
 from leaguehouse.operators.keys import assign_surrogate_keys, latest_per_key, survive_by_priority
 from leaguehouse.operators.merge import insert_if_absent, new_rows, upsert
@@ -43,13 +43,12 @@ def _max_key(prev: DataFrame | None, key: str) -> int:
 
 def team_name_sources(raw_matches: DataFrame, raw_values: DataFrame,
                       raw_stadiums: DataFrame) -> DataFrame:
-    """Every team spelling with its competition, source system and priority:
+    """Every team spelling once with its competition, source system and priority:
     home and away names of each payload, valuation club names, stadium clubs.
     NULL names are dropped."""
-    p = F.from_json("payload", "struct<homeTeam:struct<name:string>, awayTeam:struct<name:string>>")
-    api = raw_matches.select(
+    api = parse_payloads(raw_matches, "struct<homeTeam:struct<name:string>, awayTeam:struct<name:string>>").select(
         "competition",
-        F.explode(F.array(p["homeTeam"]["name"], p["awayTeam"]["name"])).alias("name"),
+        F.explode(F.array("match.homeTeam.name", "match.awayTeam.name")).alias("name"),
         F.lit("api").alias("source_system"),
         F.lit(1).alias("priority"),
     )
@@ -61,7 +60,7 @@ def team_name_sources(raw_matches: DataFrame, raw_values: DataFrame,
         "competition", F.col("raw_wiki_club").alias("name"),
         F.lit("wiki").alias("source_system"), F.lit(3).alias("priority"),
     )
-    names = api.unionByName(kaggle).unionByName(wiki).where(F.col("name").isNotNull())
+    names = api.unionByName(kaggle).unionByName(wiki).where(F.col("name").isNotNull()).distinct()
     return names.withColumn("canonical_name", normalize_name("name"))
 
 
@@ -172,13 +171,15 @@ def newest_match_versions(raw_matches: DataFrame, *more: Column) -> DataFrame:
     so a bad payload does no harm once a later one corrects it. ``more`` are further
     columns computed from that version's ``payload``."""
     about = ["response_id", "position", "competition", "season", "ingested_at"]
-    versions = raw_matches.select(*about, "payload", flatten_match_payload("payload")[0]).where(F.col("match_id").isNotNull())
+    versions = parse_payloads(raw_matches, "struct<id:string>").where("match.id is not null").select(
+        *about, "payload", strict_int("match.id", "bigint", "match id").alias("match_id")
+    )
     newest = latest_per_key(
         versions,
         ["match_id"],
         [F.col("ingested_at").desc(), F.col("response_id").desc(), F.col("position").desc()],
     )
-    return newest.select(*about, *flatten_match_payload("payload"), *more)
+    return parse_payloads(newest).select(*about, *match_fields("match"), *more)
 
 
 def conform_matches(raw_matches: DataFrame, teams: DataFrame | None, **more: Column) -> DataFrame:

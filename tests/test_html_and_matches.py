@@ -103,3 +103,10 @@ def test_teams_keep_display_name_and_resolve_first(spark):
 def test_pages_without_a_table_give_no_rows(spark):
     pages = spark.createDataFrame([(1, "L1", "<p>no table</p>"), (2, "L1", None)], "page_id long, competition string, html string")
     assert extract_html_table(pages, keep=["competition"]).collect() == []
+
+
+def test_each_response_and_each_payload_is_parsed_once_per_step(spark):
+    responses = spark.range(1).selectExpr("id as response_id", "'r' as run_id", "'L' as competition", "'2024' as season", "200 as status_code", "now() as fetched_at", "string(id) as body")
+    plan = silver.build_matches(None, bronze.raw_match_log(responses), None)._jdf.queryExecution().optimizedPlan().toString()
+    # The body, the id of each version, and the newest version.
+    assert plan.count("from_json(") == 3
