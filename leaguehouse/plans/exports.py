@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leaguehouse.session import configure
+from leaguehouse.session import configure, store
 from leaguehouse.sources.inputs import Inputs
 
 
 def _names(register: DataFrame, key: str, name: str) -> DataFrame:
-    """One name per key; should a register repeat a key, the smallest name, so no valuation is repeated."""
-    return register.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("name").alias(name))
+    """One name per key; should a register repeat a key, the smallest name, so no valuation is repeated.
+
+    Stored, because Spark splits the valuations of a very frequent club among tasks only
+    if no aggregate lies between the join and the shuffle of its other side.
+    """
+    return store(register.where(F.col(key).isNotNull()).groupBy(key).agg(F.min("name").alias(name)), "register-names")
 
 
 def named_valuations(inputs: Inputs) -> DataFrame:

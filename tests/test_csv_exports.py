@@ -63,3 +63,27 @@ def test_a_valuation_date_has_to_be_a_date(spark, tmp_path, bad):
     write(tmp_path / "player_valuations.csv", ["player_id", "date", "market_value_in_eur", "current_club_id", "player_club_domestic_competition_id"], [("1", bad, "5", "7", "L")])
     with pytest.raises(Exception, match="date is not a date"):
         read_input(spark, f"file://{tmp_path}", "player_valuations", "csv").collect()
+
+
+def test_the_valuations_of_a_frequent_club_are_split_among_tasks(spark, tmp_path):
+    spark.range(40_000).selectExpr(
+        "id as player_id", "date'2024-01-01' as date", "id as market_value_in_eur", "if(id % 4 > 0, 7, id) as current_club_id", "'L' as player_club_domestic_competition_id"
+    ).write.parquet(f"{tmp_path}/player_valuations.parquet")
+    spark.range(100).selectExpr("id as player_id", "'Ann' as name").write.parquet(f"{tmp_path}/players.parquet")
+    spark.range(100).selectExpr("id as club_id", "'Ash' as name").write.parquet(f"{tmp_path}/club_register.parquet")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        found = named_valuations(Inputs(spark, str(tmp_path)))
+        rows = found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert "skew=true" in plan
+    assert len(rows) == 40_000 and sum(r.club_name == "Ash" for r in rows) == 30_000 + 25
