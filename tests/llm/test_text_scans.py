@@ -106,3 +106,26 @@ def test_grammar_tells_aimed_denied_and_reported_insults():
 def test_lines_that_share_too_few_first_shingles_are_not_compared(spark):
     lines = spark.createDataFrame([(1, 10, [1, 2, 3]), (2, 10, [1, 5, 6]), (3, 10, [1, 2, 4])], "set long, n int, heads array<long>")
     assert [tuple(pair) for pair in line_dedup._candidates(lines).collect()] == [(1, 3)]
+
+
+def test_sketches_leave_every_match_of_lines(spark):
+    draws, sets = random.Random(5), {}
+    for i in range(60):
+        size = draws.choice([1, 5, 46, 200])
+        own = draws.sample(range(1 << 40), size)
+        sets[2 * i] = own
+        sets[2 * i + 1] = own[draws.randrange(size // 4 + 1) :] + draws.sample(range(1 << 40), draws.randrange(size // 9 + 1))
+    rows = spark.createDataFrame([(i, s) for i, s in sets.items()], "set long, tokens array<long>")
+    tokens = rows.selectExpr("set", "tokens", "size(tokens) n").withColumn("sketch", line_dedup._sketch(rows.tokens))
+    pairs = [(2 * i, 2 * j + 1) for i in range(60) for j in {i, (i + 1) % 60}]
+    got = {tuple(pair) for pair in line_dedup._alike(spark.createDataFrame(pairs, "a long, b long"), tokens).collect()}
+    assert got == {(a, b) for a, b in pairs if len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})}
+    assert 10 < len(got) < 60
+
+
+def test_only_texts_with_lines_to_compare_are_moved(spark):
+    texts = spark.range(20_000).selectExpr("id", "xxhash64(id) text_key")
+    asked = texts.where("id % 100 = 0")
+    kept = {r.id for r in line_dedup._sieved(texts, asked).collect()}
+    assert kept >= set(range(0, 20_000, 100)) and len(kept) < 250
+    assert line_dedup._sieved(texts, asked.limit(0)).count() == 0
