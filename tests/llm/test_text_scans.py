@@ -129,3 +129,19 @@ def test_only_texts_with_lines_to_compare_are_moved(spark):
     kept = {r.id for r in line_dedup._sieved(texts, asked).collect()}
     assert kept >= set(range(0, 20_000, 100)) and len(kept) < 250
     assert line_dedup._sieved(texts, asked.limit(0)).count() == 0
+
+
+def test_few_other_texts_pass_however_many_are_asked_for(spark):
+    texts = spark.range(4_000_000).selectExpr("id", "xxhash64(id) text_key")
+    kept = line_dedup._sieved(texts, texts.where("id % 4 = 0")).selectExpr("count_if(id % 4 = 0)", "count_if(id % 4 > 0)").first()
+    assert kept[0] == 1_000_000 and kept[1] < 3_000_000 / 8
+
+
+def test_lines_to_compare_are_found_without_moving_texts(spark):
+    docs = spark.createDataFrame([(i or None, "\n".join(f"Text {i} line {k}" for k in range(20))) for i in range(500)], DOCS)
+    docs = docs.selectExpr("doc_id", "text", "xxhash64(text) text_key")
+    firsts = docs.where("doc_id is null or doc_id % 50 = 0").selectExpr("struct(doc_id, 7 as line, text_key) first")
+    lines = line_dedup._asked_lines(docs, firsts)
+    got = {r.text for r in lines.collect()}
+    assert got >= {f"text {i} line 7" for i in range(0, 500, 50)} and len(got) < 15
+    assert "SortMergeJoin" not in lines._jdf.queryExecution().toString()
