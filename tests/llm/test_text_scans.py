@@ -137,11 +137,18 @@ def test_few_other_texts_pass_however_many_are_asked_for(spark):
     assert kept[0] == 1_000_000 and kept[1] < 3_000_000 / 8
 
 
-def test_lines_to_compare_are_found_without_moving_texts(spark):
+def test_lines_to_compare_are_found_without_moving_texts(spark, capsys):
     docs = spark.createDataFrame([(i or None, "\n".join(f"Text {i} line {k}" for k in range(20))) for i in range(500)], DOCS)
     docs = docs.selectExpr("doc_id", "text", "xxhash64(text) text_key")
     firsts = docs.where("doc_id is null or doc_id % 50 = 0").selectExpr("struct(doc_id, 7 as line, text_key) first")
     lines = line_dedup._asked_lines(docs, firsts)
     got = {r.text for r in lines.collect()}
     assert got >= {f"text {i} line 7" for i in range(0, 500, 50)} and len(got) < 15
-    assert "SortMergeJoin" not in lines._jdf.queryExecution().toString()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        line_dedup._asked_lines(docs, firsts).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
